@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators import catalog, history, pairs, rankings, sketches, words
 from tagtally.plans import stores
+from tagtally.session import new_run_dir
 from tagtally.sources.tables import Catalog
 from tagtally.sources.game_docs import parse_game_docs as parse_lines
 
@@ -193,3 +194,30 @@ def upsert_developer_tag_totals(spark: SparkSession, root: str) -> DataFrame:
     """The repaired developer store with this catalog's totals upserted."""
     cat = Catalog(spark, root)
     return stores.upsert_developer_tag_totals(cat.games(), cat.developer_tag_store())
+
+
+def upsert_word_totals(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Word totals upserted into the totals store, published as a new snapshot.
+
+    The result is written as the next snapshot of ``store_dir`` (a fresh
+    folder under the shared checkpoint folder by default), so readers see the
+    old store or the new one, never a mix.
+    """
+    cat = Catalog(spark, root)
+    result = stores.upsert_word_totals(cat.games(), cat.word_totals_store())
+    target = store_dir or new_run_dir(spark, "word_totals_store")
+    return stores.rewrite_store(spark, result, target, stores.WORD_COUNTS)
+
+
+def upsert_publisher_tag_totals(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """(publisher, tag) totals upserted into the publisher store, published atomically."""
+    cat = Catalog(spark, root)
+    result = stores.upsert_publisher_tag_totals(cat.games(), cat.publisher_tag_store())
+    target = store_dir or new_run_dir(spark, "publisher_tag_store")
+    return stores.rewrite_store(spark, result, target, stores.pair_counts_schema("publisher"))
+
+
+def first_words_per_batch(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
+    """(batch_id, word, count): each batch's first ``rows`` words in binary order."""
+    per_batch = words.word_counts_per_batch(_games(spark, root))
+    return rankings.preview_per_batch(per_batch, ["word"], rows)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtally.functions.guards import has_blank, rejection_reason
 from tagtally.functions.tags import clean_tag_line, line_words
 from tagtally.operators.history import running_history
 from tagtally.operators.pairs import expand_pairs, with_rejection
@@ -387,13 +388,18 @@ def pair_history_job(spark: SparkSession, source: Source, entity: str, history_d
     the next trigger's snapshots; partitions are rewritten whole, so a
     replayed trigger writes the same rows.
     """
-    marked = with_rejection(source.games(spark), entity)
+    games = source.games(spark)
+    # Every delivered row names a batch, also rows the pair count drops.
+    marked = games.select(
+        "batch_id", entity, "tags",
+        F.when(~has_blank("developer"), F.coalesce(rejection_reason(entity), F.lit(""))).alias("reason"),
+    )
     keys = [entity, "tag"]
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            pairs = expand_pairs(batch.where(F.col("reason").isNull()), entity)
+            pairs = expand_pairs(batch.where(F.col("reason") == ""), entity, carry=("batch_id",))
             per_batch = pairs.groupBy("batch_id", *keys).agg(F.count(F.lit(1)).alias("count"))
             base = totals.read(below=epoch + 1)
             seeded = base.select(F.lit(BEFORE_ALL_BATCHES).alias("batch_id"), *keys, "count").unionByName(
