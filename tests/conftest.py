@@ -31,7 +31,9 @@ def spark(tmp_path_factory):
         "tagtally-tests",
         master="local[8]",
         shuffle_partitions=8,
-        conf={"spark.sql.streaming.stateStore.providerClass":
+        conf={"spark.ui.showConsoleProgress": "false",
+              "spark.driver.memory": "8g",
+              "spark.sql.streaming.stateStore.providerClass":
               "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"},
     )
     session.sparkContext.setLogLevel("ERROR")
