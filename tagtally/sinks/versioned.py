@@ -112,9 +112,27 @@ class EpochLog:
             f"{self.path}/epoch={epoch}"
         )
 
-    def read(self) -> DataFrame:
+    def read(self, below: int | None = None) -> DataFrame:
+        """Rows of the published epochs (those below ``below`` if given)."""
         epochs = _published_children(self.spark, self.path, "epoch=")
-        if not epochs:
+        paths = [epochs[e] for e in sorted(epochs) if below is None or e < below]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        paths = [epochs[e] for e in sorted(epochs)]
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Integer values of the ``<column>=<value>`` folders directly under ``path``."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    values = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            try:
+                values.append(int(name[len(prefix):]))
+            except ValueError:
+                continue
+    return sorted(values)

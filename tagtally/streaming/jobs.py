@@ -39,7 +39,7 @@ from tagtally.operators.rankings import preview_per_batch, tag_profiles
 from tagtally.operators.words import latest_of_batches, words_of
 from tagtally.plans.documents import accepted_documents, quarantined_lines, split_parsed
 from tagtally.sinks.keyed import add_counts, null_safe_semi_join, upsert
-from tagtally.sinks.versioned import EpochLog, SnapshotTable
+from tagtally.sinks.versioned import EpochLog, SnapshotTable, partition_values
 from tagtally.streaming.readers import read_game_docs_stream, read_games_stream
 from tagtally import schemas
 
@@ -376,17 +376,26 @@ def publisher_profiles_job(spark: SparkSession, source: Source, totals: Snapshot
 BEFORE_ALL_BATCHES = -(2**63)
 
 
+def history_deltas_schema(entity: str) -> T.StructType:
+    return counts_schema("batch_id", entity, "tag", key_types={"batch_id": T.LongType()})
+
+
 def pair_history_job(spark: SparkSession, source: Source, entity: str, history_dir: str,
-                     totals: SnapshotTable, checkpoint: str,
+                     state_dir: str, checkpoint: str,
                      trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """After every batch, a snapshot of all running (entity, tag) totals.
 
-    Batches arrive in rising batch_id order (a trigger may hold several).
-    For each batch id of a trigger, one partition ``batch_id=<b>`` of
+    For each batch id of a trigger, the partition ``batch_id=<b>`` of
     ``history_dir`` receives every key seen at or before b with its count up
-    to b.  ``totals`` keeps the running totals after each trigger and seeds
-    the next trigger's snapshots; partitions are rewritten whole, so a
-    replayed trigger writes the same rows.
+    to b.  ``state_dir`` keeps the running totals after each trigger (a
+    snapshot table) and the per-batch counts of each trigger (an epoch log).
+
+    Batches normally arrive in rising order; then each trigger only adds its
+    own partitions, seeded by the running totals.  When a trigger holds rows
+    of a batch at or below one already written, every snapshot from that
+    batch on is rebuilt from the per-batch counts, so late rows are counted
+    in every snapshot they belong to.  Partitions are rewritten whole from
+    versioned state, so a replayed trigger writes the same rows.
     """
     games = source.games(spark)
     # Every delivered row names a batch, also rows the pair count drops.
@@ -395,27 +404,54 @@ def pair_history_job(spark: SparkSession, source: Source, entity: str, history_d
         F.when(~has_blank("developer"), F.coalesce(rejection_reason(entity), F.lit(""))).alias("reason"),
     )
     keys = [entity, "tag"]
+    state = state_dir.rstrip("/")
+    totals = SnapshotTable(spark, f"{state}/totals", counts_schema(entity, "tag"))
+    deltas = EpochLog(spark, f"{state}/per_batch", history_deltas_schema(entity))
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
+            trigger_batches = sorted(r.batch_id for r in batch.select("batch_id").distinct().collect())
+            if not trigger_batches:
+                return
             pairs = expand_pairs(batch.where(F.col("reason") == ""), entity, carry=("batch_id",))
-            per_batch = pairs.groupBy("batch_id", *keys).agg(F.count(F.lit(1)).alias("count"))
+            per_batch = pairs.groupBy("batch_id", *keys).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+            deltas.write(per_batch, epoch)
+            written = partition_values(spark, history_dir, "batch_id")
+            first = trigger_batches[0]
             base = totals.read(below=epoch + 1)
+            if written and first <= written[-1]:
+                # Late rows: rebuild every snapshot from the first touched batch on.
+                all_deltas = deltas.read(below=epoch + 1)
+                base = (
+                    all_deltas.where(F.col("batch_id") < first)
+                    .groupBy(*keys)
+                    .agg(F.sum("count").cast("bigint").alias("count"))
+                )
+                # A batch's counts may span several triggers' entries of the log.
+                recent = (
+                    all_deltas.where(F.col("batch_id") >= first)
+                    .groupBy("batch_id", *keys)
+                    .agg(F.sum("count").cast("bigint").alias("count"))
+                )
+                targets = sorted({b for b in written if b >= first} | set(trigger_batches))
+            else:
+                recent = per_batch
+                targets = trigger_batches
             seeded = base.select(F.lit(BEFORE_ALL_BATCHES).alias("batch_id"), *keys, "count").unionByName(
-                per_batch.select("batch_id", *keys, F.col("count").cast("bigint").alias("count"))
-            )
-            batch_ids = batch.select("batch_id").unionByName(
-                spark.range(1).select(F.lit(BEFORE_ALL_BATCHES).alias("batch_id"))
+                recent.select("batch_id", *keys, "count")
             )
+            batch_ids = spark.createDataFrame([(b,) for b in [BEFORE_ALL_BATCHES, *targets]], "batch_id bigint")
             snapshots = running_history(seeded, batch_ids, keys).where(F.col("batch_id") != BEFORE_ALL_BATCHES)
             (
-                snapshots.write.mode("overwrite")
+                snapshots.repartition("batch_id")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
                 .parquet(history_dir)
             )
-            totals.publish(add_counts(base, per_batch.groupBy(*keys).agg(F.sum("count").alias("count")), keys), epoch + 1)
+            trigger_totals = per_batch.groupBy(*keys).agg(F.sum("count").alias("count"))
+            totals.publish(add_counts(totals.read(below=epoch + 1), trigger_totals, keys), epoch + 1)
         finally:
             batch.unpersist()
 

@@ -218,9 +218,9 @@ def stream_publisher_tag_profiles(spark: SparkSession, root: str) -> DataFrame:
 def developer_tag_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots of all running (developer, tag) totals after every batch."""
     run = Run(spark, "developer_tag_history_job")
-    totals = run.store("totals", stores.pair_counts_schema("developer"))
     history_dir = run.path("history")
-    wait(jobs.pair_history_job(spark, _games_source(root), "developer", history_dir, totals, run.path("checkpoint")))
+    wait(jobs.pair_history_job(spark, _games_source(root), "developer", history_dir, run.path("state"),
+                               run.path("checkpoint")))
     return jobs.read_history(spark, history_dir, "developer")
 
 

@@ -170,21 +170,38 @@ def test_fan_out_outputs_equal_batch(spark, tmp_path, odd_cut):
     assert same_rows(per_batch.read(), words.word_counts_per_batch(games))
 
 
-def test_history_job_over_rising_batches_equals_batch_history(spark, tmp_path):
-    # The snapshots are keys x batches; the first sixty batches keep the check small.
-    games = odd_games(spark).where(F.col("batch_id") < 60)
-    ids = sorted(r.batch_id for r in games.select("batch_id").distinct().collect())
-    groups = [ids[i:i + 15] for i in range(0, len(ids), 15)]
+def history_run(spark, tmp_path, games, groups, late=None):
     folder = tmp_path / "landing"
     stage_files(spark, games, folder, groups)
-    totals = SnapshotTable(spark, str(tmp_path / "totals"), stores.pair_counts_schema("developer"))
+    if late is not None:
+        add_file(spark, late, folder, "late")
     out = str(tmp_path / "history")
     source = Source(str(folder), max_files_per_trigger=1)
-    wait(jobs.pair_history_job(spark, source, "developer", out, totals, str(tmp_path / "ck")))
-    got = jobs.read_history(spark, out, "developer")
+    wait(jobs.pair_history_job(spark, source, "developer", out, str(tmp_path / "state"), str(tmp_path / "ck")))
+    return jobs.read_history(spark, out, "developer")
+
+
+def batch_history(games):
     per_batch = pairs.entity_tag_counts_per_batch(games, "developer")
-    want = history.running_history(per_batch, games, ["developer", "tag"])
-    assert same_rows(got, want)
+    return history.running_history(per_batch, games, ["developer", "tag"])
+
+
+def test_history_job_over_rising_batches_equals_batch_history(spark, tmp_path):
+    # The snapshots are keys x batches; the first sixty batches keep the check small.
+    games = odd_games(spark).where(F.col("batch_id") < 60)
+    ids = sorted(r.batch_id for r in games.select("batch_id").distinct().collect())
+    groups = [ids[i:i + 15] for i in range(0, len(ids), 15)]
+    assert same_rows(history_run(spark, tmp_path, games, groups), batch_history(games))
+
+
+def test_history_job_counts_late_rows_in_every_later_snapshot(spark, tmp_path):
+    games = odd_games(spark).where(F.col("batch_id") < 40)
+    ids = sorted(r.batch_id for r in games.select("batch_id").distinct().collect())
+    # Rows of the early batches arrive again, late, after every batch was snapshotted.
+    late = games.where(F.col("batch_id") < 10)
+    groups = [ids[i:i + 10] for i in range(0, len(ids), 10)]
+    got = history_run(spark, tmp_path, games, groups, late=late)
+    assert same_rows(got, batch_history(games.unionByName(late)))
 
 
 def test_ingest_lands_every_line_once_across_restarts(spark, tmp_path):
