@@ -4,8 +4,10 @@
   ``tracked`` counters per aggregation buffer; sketches merge across
   partitions, so memory stays bounded however many rows or distinct words
   there are.  Its error is a small multiple of N / tracked (N = occurrences).
-* Distinct publishers per tag: HyperLogLog++ (``approx_count_distinct``) with
-  a chosen relative standard deviation; buffers merge, so a tag present on a
+* Distinct publishers per tag: a HyperLogLog sketch (``hll_sketch_agg``) with
+  2^lg_k buckets; its relative standard error is about 1.04 / sqrt(2^lg_k)
+  (0.8 % at lg_k = 14).  Sketches of tags with few publishers stay in a
+  compact sparse form, and sketches merge across partitions, so a tag on a
   large share of the rows costs one sketch per map task.
 """
 
@@ -28,10 +30,8 @@ def approx_top_words(games: DataFrame, k: int = 20, tracked: int = 10000) -> Dat
     )
 
 
-def approx_distinct_entities_per_tag(
-    games: DataFrame, entity: str = "publisher", rsd: float = 0.01
-) -> DataFrame:
+def approx_distinct_entities_per_tag(games: DataFrame, entity: str = "publisher", lg_k: int = 14) -> DataFrame:
     """(tag, <entity>s): estimated distinct entity names paired with each non-null tag."""
     pairs = entity_tag_pairs(games, entity).where(F.col("tag").isNotNull())
-    estimate = F.approx_count_distinct(entity, rsd).cast("double").alias(f"{entity}s")
-    return pairs.groupBy("tag").agg(estimate)
+    sketch = F.hll_sketch_agg(F.col(entity), lg_k)
+    return pairs.groupBy("tag").agg(F.hll_sketch_estimate(sketch).cast("double").alias(f"{entity}s"))
