@@ -221,3 +221,10 @@ def first_words_per_batch(spark: SparkSession, root: str, rows: int = 10) -> Dat
     """(batch_id, word, count): each batch's first ``rows`` words in binary order."""
     per_batch = words.word_counts_per_batch(_games(spark, root))
     return rankings.preview_per_batch(per_batch, ["word"], rows)
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """(source_file, reason, lines): export lines that fail to parse, per file and reason."""
+    parsed = parse_lines(Catalog(spark, root).game_docs(), carry=("source_file",))
+    failed = parsed.where(F.col("reason").isNotNull())
+    return failed.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -45,7 +45,7 @@ from tagtally import schemas
 
 # Drain everything available, then stop: finite runs, backfills and tests.
 AVAILABLE_NOW = {"availableNow": True}
-# The reference cadence of the tag jobs: a micro-batch every half second.
+# A micro-batch every half second, the cadence of the live tag jobs.
 HALF_SECOND = {"processingTime": "500 milliseconds"}
 
 REJECTED = T.StructType(

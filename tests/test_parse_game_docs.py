@@ -31,7 +31,7 @@ def _unique_keys(pairs):
     return dict(pairs)
 
 
-def reference_parse(line_id, body):
+def brute_force_parse(line_id, body):
     """What one line parses to, decided with Python's strict JSON parser."""
     empty = dict(line_id=line_id, game_id=None, title=None, developer=None, publisher=None, tags=None)
     try:
@@ -79,23 +79,40 @@ ODD_LINES = [
 ]
 
 
-def test_odd_lines_parse_like_the_reference(spark):
+def test_odd_lines_parse_like_brute_force(spark):
     docs = spark.createDataFrame([(i, b) for i, b in enumerate(ODD_LINES)], "line_id bigint, body string")
     got = {r.line_id: r.asDict() for r in parse_game_docs(docs).collect()}
     for i, body in enumerate(ODD_LINES):
-        assert got[i] == reference_parse(i, body), body
+        assert got[i] == brute_force_parse(i, body), body
 
 
 @pytest.mark.parametrize("catalog", catalog_dirs())
-def test_export_parses_like_the_reference(spark, catalog):
+def test_export_parses_like_brute_force(spark, catalog):
     import duckdb
 
     rows = duckdb.connect().execute(
         f"SELECT line_id, body FROM read_parquet('{catalog}/game_docs.parquet')"
     ).fetchall()
-    want = {line_id: reference_parse(line_id, body) for line_id, body in rows}
+    want = {line_id: brute_force_parse(line_id, body) for line_id, body in rows}
     got = {r.line_id: r.asDict() for r in reports.parse_game_docs(spark, catalog).collect()}
     assert got.keys() == want.keys()
     bad = [k for k in want if got[k] != want[k]]
     assert not bad, [(k, got[k], want[k]) for k in bad[:3]]
     assert any(w["reason"] == "unparsable" for w in want.values())
+
+
+@pytest.mark.parametrize("catalog", catalog_dirs())
+def test_quarantine_summary_counts_failed_lines_per_file(spark, catalog):
+    import duckdb
+    from collections import Counter
+
+    rows = duckdb.connect().execute(
+        f"SELECT line_id, body, source_file FROM read_parquet('{catalog}/game_docs.parquet')"
+    ).fetchall()
+    want = Counter()
+    for line_id, body, source_file in rows:
+        reason = brute_force_parse(line_id, body)["reason"]
+        if reason is not None:
+            want[(source_file, reason)] += 1
+    got = {(r.source_file, r.reason): r.lines for r in reports.quarantine_summary(spark, catalog).collect()}
+    assert got == dict(want)
