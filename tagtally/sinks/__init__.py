@@ -1,7 +1,7 @@
 """Keyed upserts and versioned, atomically published tables."""
 
 from tagtally.sinks.keyed import add_counts, latest_row_per_key, null_safe_anti_join, null_safe_semi_join, upsert
-from tagtally.sinks.versioned import EpochLog, SnapshotTable
+from tagtally.sinks.versioned import ChangelogTable, EpochLog, SnapshotTable
 
 __all__ = [
     "add_counts",
@@ -9,6 +9,7 @@ __all__ = [
     "null_safe_anti_join",
     "null_safe_semi_join",
     "upsert",
+    "ChangelogTable",
     "EpochLog",
     "SnapshotTable",
 ]

@@ -112,15 +112,90 @@ class EpochLog:
             f"{self.path}/epoch={epoch}"
         )
 
-    def read(self, below: int | None = None) -> DataFrame:
-        """Rows of the published epochs (those below ``below`` if given)."""
+    def read(self, below: int | None = None, since: int | None = None) -> DataFrame:
+        """Rows of the published epochs in [since, below) (open ends when not given)."""
         epochs = _published_children(self.spark, self.path, "epoch=")
-        paths = [epochs[e] for e in sorted(epochs) if below is None or e < below]
+        paths = [
+            epochs[e]
+            for e in sorted(epochs)
+            if (below is None or e < below) and (since is None or e >= since)
+        ]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class ChangelogTable:
+    """A keyed store kept as a compacted snapshot plus the changes of each micro-batch.
+
+    A micro-batch appends only the rows of the keys it changed (overwritten if
+    the micro-batch is replayed), so writing costs the size of the change,
+    not of the store.  Readers take the newest compacted snapshot and, for
+    every key changed since, the row of the latest micro-batch.  Every
+    ``compact_every`` micro-batches the merged store is published as a new
+    snapshot, which bounds the changes a reader has to merge.  Keys match
+    null-safely; stored rows of keys never changed (duplicates included) stay
+    as they are.
+    """
+
+    EPOCH = "_epoch"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 seed: DataFrame | None = None, compact_every: int = 20):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.compact_every = compact_every
+        self.snapshots = SnapshotTable(spark, f"{self.path}/compacted", schema, seed)
+        change_fields = list(schema.fields) + [T.StructField(self.EPOCH, T.LongType())]
+        self.changes = EpochLog(spark, f"{self.path}/changes", T.StructType(change_fields))
+        self._written: set[int] = set()
+        self._compacted: list[int] = []
+
+    def read(self, below: int | None = None) -> DataFrame:
+        """The store as of micro-batches before ``below`` (all of them if None)."""
+        from pyspark.sql import functions as F
+
+        from tagtally.sinks.keyed import latest_row_per_key, upsert
+
+        base_version = self.snapshots.latest_version(below)
+        base = self.snapshots.read(below)
+        changed = self.changes.read(below=below, since=base_version)
+        values = [c.name for c in self.schema.fields if c.name not in self.keys]
+        latest = latest_row_per_key(changed, self.keys, [self.EPOCH], values)
+        columns = [c.name for c in self.schema.fields]
+        return upsert(base.select(*columns), latest.select(*columns), self.keys).select(
+            *[F.col(c) for c in columns]
+        )
+
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        """Record the changed rows of micro-batch ``epoch``; compact periodically."""
+        from pyspark.sql import functions as F
+
+        columns = [c.name for c in self.schema.fields]
+        self.changes.write(rows.select(*columns, F.lit(epoch).cast("bigint").alias(self.EPOCH)), epoch)
+        self._written.add(epoch)
+        if (epoch + 1) % self.compact_every == 0:
+            self.snapshots.publish(self.read(below=epoch + 1), epoch + 1)
+            if epoch + 1 not in self._compacted:
+                self._compacted.append(epoch + 1)
+            self._prune()
+
+    def _prune(self) -> None:
+        """Drop this writer's change folders that two published snapshots already cover.
+
+        The newest two snapshots stay readable with the changes made after
+        them, so a reader that started before the latest compaction finishes.
+        """
+        if len(self._compacted) < 2:
+            return
+        covered = self._compacted[-2]
+        for epoch in sorted(e for e in self._written if e < covered):
+            _delete_if_made(self.spark, f"{self.changes.path}/epoch={epoch}")
+            self._written.discard(epoch)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     """Integer values of the ``<column>=<value>`` folders directly under ``path``."""
     hpath, fs = _fs(spark, path)

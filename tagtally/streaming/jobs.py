@@ -39,7 +39,7 @@ from tagtally.operators.rankings import preview_per_batch, tag_profiles
 from tagtally.operators.words import latest_of_batches, words_of
 from tagtally.plans.documents import accepted_documents, quarantined_lines, split_parsed
 from tagtally.sinks.keyed import add_counts, null_safe_semi_join, upsert
-from tagtally.sinks.versioned import EpochLog, SnapshotTable, partition_values
+from tagtally.sinks.versioned import ChangelogTable, EpochLog, SnapshotTable, partition_values
 from tagtally.streaming.readers import read_game_docs_stream, read_games_stream
 from tagtally import schemas
 
@@ -139,16 +139,26 @@ def _show(df: DataFrame, rows: int) -> None:
 # --------------------------------------------------------------------------- sinks
 
 
-def upsert_sink(store: SnapshotTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: upsert the batch's rows into ``store`` by key (replay-safe)."""
+Store = SnapshotTable | ChangelogTable
+
+
+def upsert_sink(store: Store, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: upsert the batch's rows into ``store`` by key (replay-safe).
+
+    A :class:`ChangelogTable` records only the changed rows; a
+    :class:`SnapshotTable` is rewritten as a whole new snapshot.
+    """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        store.publish(upsert(store.read(below=epoch + 1), batch, keys), epoch + 1)
+        if isinstance(store, ChangelogTable):
+            store.apply(batch, epoch)
+        else:
+            store.publish(upsert(store.read(below=epoch + 1), batch, keys), epoch + 1)
 
     return write
 
 
-def running_totals(rows: DataFrame, keys: list[str], store: SnapshotTable, checkpoint: str,
+def running_totals(rows: DataFrame, keys: list[str], store: Store, checkpoint: str,
                    trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Stateful count of ``rows`` by ``keys``, upserted into ``store`` after each trigger."""
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
@@ -178,14 +188,14 @@ def merge_latest_period(old: DataFrame, counts: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- word jobs
 
 
-def word_totals_job(spark: SparkSession, source: Source, store: SnapshotTable, checkpoint: str,
+def word_totals_job(spark: SparkSession, source: Source, store: Store, checkpoint: str,
                     trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Running word totals kept in state and upserted into ``store`` by word."""
     words = words_of(source.games(spark))
     return [running_totals(words, ["word"], store, checkpoint, trigger)]
 
 
-def whole_tag_totals_job(spark: SparkSession, source: Source, store: SnapshotTable, checkpoint: str,
+def whole_tag_totals_job(spark: SparkSession, source: Source, store: Store, checkpoint: str,
                          trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Running totals of whole tags (null tags are keys)."""
     tags = source.games(spark).select(F.explode("tags").alias("tag"))
@@ -213,7 +223,7 @@ def latest_period_job(spark: SparkSession, source: Source, store: SnapshotTable,
     return [_start(words, "append", write, checkpoint, trigger)]
 
 
-def tag_counts_job(spark: SparkSession, source: Source, totals: SnapshotTable, period: SnapshotTable,
+def tag_counts_job(spark: SparkSession, source: Source, totals: Store, period: SnapshotTable,
                    checkpoint_root: str, trigger: dict = AVAILABLE_NOW, preview_rows: int = 10) -> list[StreamingQuery]:
     """Word totals and latest-period word counts kept in keyed stores.
 
@@ -228,7 +238,7 @@ def tag_counts_job(spark: SparkSession, source: Source, totals: SnapshotTable, p
     )
 
 
-def word_counts_per_batch_job(spark: SparkSession, source: Source, store: SnapshotTable, checkpoint: str,
+def word_counts_per_batch_job(spark: SparkSession, source: Source, store: Store, checkpoint: str,
                               trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Per-batch word counts keyed by (batch_id, word), one row per key.
 
@@ -293,7 +303,7 @@ def trigger_word_counts_job(spark: SparkSession, source: Source, log: EpochLog,
     return [_start(words, "append", write, checkpoint, trigger)]
 
 
-def batch_sizes_job(spark: SparkSession, source: Source, store: SnapshotTable, checkpoint: str,
+def batch_sizes_job(spark: SparkSession, source: Source, store: Store, checkpoint: str,
                     trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Documents and word occurrences per batch_id, kept in state."""
     lines = source.games(spark).select("batch_id", clean_tag_line("tags").alias("line"))
@@ -327,7 +337,7 @@ def pair_side_outputs(spark: SparkSession, marked: DataFrame, entity: str, quara
     return _start(marked, "append", write, checkpoint, trigger)
 
 
-def pair_counts_job(spark: SparkSession, source: Source, entity: str, store: SnapshotTable,
+def pair_counts_job(spark: SparkSession, source: Source, entity: str, store: Store,
                     quarantine: EpochLog | None, checkpoint_root: str, trigger: dict = AVAILABLE_NOW,
                     preview_rows: int = 50) -> list[StreamingQuery]:
     """Running (entity, tag) totals upserted into ``store``, with quarantine and preview.

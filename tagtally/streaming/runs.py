@@ -17,7 +17,7 @@ from tagtally import schemas
 from tagtally.plans import stores
 from tagtally.plans.documents import document_pair_counts, document_word_counts
 from tagtally.session import new_run_dir
-from tagtally.sinks.versioned import EpochLog, SnapshotTable
+from tagtally.sinks.versioned import ChangelogTable, EpochLog, SnapshotTable
 from tagtally.sources.tables import Catalog
 from tagtally.streaming import jobs
 from tagtally.streaming.jobs import AVAILABLE_NOW, Source, wait
@@ -39,6 +39,9 @@ class Run:
     def log(self, name: str, schema) -> EpochLog:
         return EpochLog(self.spark, self.path(name), schema)
 
+    def changelog(self, name: str, schema, keys: list[str], seed: DataFrame | None = None) -> ChangelogTable:
+        return ChangelogTable(self.spark, self.path(name), schema, keys, seed)
+
 
 def _games_source(root: str, max_files: int | None = None, max_bytes: int | None = None) -> Source:
     return Source(f"{root.rstrip('/')}/games.parquet", max_files, max_bytes)
@@ -54,7 +57,7 @@ def _docs_source(root: str) -> Source:
 def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running word totals kept in streaming state; the store after the stream drains."""
     run = Run(spark, "stream_word_totals")
-    store = run.store("totals", stores.WORD_COUNTS)
+    store = run.changelog("totals", stores.WORD_COUNTS, ["word"])
     wait(jobs.word_totals_job(spark, _games_source(root), store, run.path("checkpoint")))
     return store.read()
 
@@ -65,7 +68,7 @@ def tag_counts_restart(spark: SparkSession, root: str) -> DataFrame:
     The second start finds no new input; the totals must be unchanged.
     """
     run = Run(spark, "tag_counts_restart")
-    store = run.store("totals", stores.WORD_COUNTS)
+    store = run.changelog("totals", stores.WORD_COUNTS, ["word"])
     for _ in range(2):
         wait(jobs.word_totals_job(spark, _games_source(root), store, run.path("checkpoint")))
     return store.read()
@@ -73,14 +76,14 @@ def tag_counts_restart(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_whole_tag_totals(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_whole_tag_totals")
-    store = run.store("totals", jobs.counts_schema("tag"))
+    store = run.changelog("totals", jobs.counts_schema("tag"), ["tag"])
     wait(jobs.whole_tag_totals_job(spark, _games_source(root), store, run.path("checkpoint")))
     return store.read()
 
 
 def stream_word_counts_per_batch(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_word_counts_per_batch")
-    store = run.store("per_batch", jobs.BATCH_WORDS)
+    store = run.changelog("per_batch", jobs.BATCH_WORDS, ["batch_id", "word"])
     wait(jobs.word_counts_per_batch_job(spark, _games_source(root), store, run.path("checkpoint")))
     return store.read()
 
@@ -94,7 +97,7 @@ def stream_latest_period_word_counts(spark: SparkSession, root: str) -> DataFram
 
 def stream_batch_sizes(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_batch_sizes")
-    store = run.store("sizes", jobs.BATCH_SIZES)
+    store = run.changelog("sizes", jobs.BATCH_SIZES, ["batch_id"])
     wait(jobs.batch_sizes_job(spark, _games_source(root), store, run.path("checkpoint")))
     return store.read()
 
@@ -154,7 +157,7 @@ def tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
     period_seed = cat.word_period_store().select(
         "word", F.lit(None).cast("bigint").alias("batch_id"), F.col("count").cast("bigint").alias("count")
     )
-    totals = run.store("word_totals_store", stores.WORD_COUNTS, totals_seed)
+    totals = run.changelog("word_totals_store", stores.WORD_COUNTS, ["word"], totals_seed)
     period = run.store("word_period_store", jobs.PERIOD, period_seed)
     wait(jobs.tag_counts_job(spark, _games_source(root), totals, period, run.path("checkpoints")))
     return totals.read()
@@ -166,7 +169,7 @@ def tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def _pair_totals(spark: SparkSession, root: str, entity: str, name: str, seed: DataFrame | None = None,
                  preview_rows: int = 0, restarts: int = 0) -> DataFrame:
     run = Run(spark, name)
-    store = run.store("totals", stores.pair_counts_schema(entity), seed)
+    store = run.changelog("totals", stores.pair_counts_schema(entity), [entity, "tag"], seed)
     quarantine = run.log("quarantine", jobs.REJECTED)
     for _ in range(1 + restarts):
         wait(

@@ -233,3 +233,50 @@ def test_delivery_is_exactly_once_across_restart(spark, tmp_path):
     add_file(spark, games.where(F.col("batch_id").isin(ids[half:])), folder, "rest")
     wait(jobs.deliver_games_job(spark, source, sink, str(tmp_path / "ck")))
     assert same_rows(spark.read.schema(schemas.GAMES).parquet(sink), games)
+
+
+def test_changelog_store_equals_rewritten_store_across_compactions(spark, tmp_path, odd_cut):
+    from tagtally.sinks.versioned import ChangelogTable
+
+    games, source = odd_cut
+    seed = spark.createDataFrame(
+        [("Action", 100), ("Action", 7), ("Zombie", -5), ("Zombie", 3)], "word string, count bigint"
+    )
+    store = ChangelogTable(spark, str(tmp_path / "log"), stores.WORD_COUNTS, ["word"], seed, compact_every=2)
+    wait(jobs.word_totals_job(spark, source, store, str(tmp_path / "ck")))
+    assert store.snapshots.latest_version() == 2
+    want = words.word_totals(games).unionByName(seed.where("word = 'Zombie'"))
+    assert same_rows(store.read(), want)
+
+
+def test_changelog_replay_leaves_store_unchanged(spark, tmp_path):
+    from tagtally.sinks.versioned import ChangelogTable
+
+    store = ChangelogTable(spark, str(tmp_path / "log"), stores.WORD_COUNTS, ["word"], compact_every=3)
+    sink = jobs.upsert_sink(store, ["word"])
+    batches = [
+        spark.createDataFrame([("a", 1), ("b", 2)], "word string, count bigint"),
+        spark.createDataFrame([("b", 5)], "word string, count bigint"),
+        spark.createDataFrame([("c", 1), ("a", 4)], "word string, count bigint"),
+        spark.createDataFrame([("b", 6)], "word string, count bigint"),
+    ]
+    for epoch, batch in enumerate(batches):
+        sink(batch, epoch)
+    once = sorted(store.read().collect())
+    sink(batches[2], 2)
+    sink(batches[3], 3)
+    assert sorted(store.read().collect()) == once == [("a", 4), ("b", 6), ("c", 1)]
+    assert sorted(store.read(below=2).collect()) == [("a", 1), ("b", 5)]
+
+
+def test_changelog_prunes_changes_covered_by_compactions(spark, tmp_path):
+    from tagtally.sinks.versioned import ChangelogTable
+
+    store = ChangelogTable(spark, str(tmp_path / "log"), stores.WORD_COUNTS, ["word"], compact_every=2)
+    sink = jobs.upsert_sink(store, ["word"])
+    for epoch in range(7):
+        sink(spark.createDataFrame([("w", epoch), (f"k{epoch}", 1)], "word string, count bigint"), epoch)
+    kept = sorted(int(p.name.split("=")[1]) for p in (tmp_path / "log" / "changes").iterdir())
+    assert kept == [4, 5, 6]
+    rows = dict((r.word, r["count"]) for r in store.read().collect())
+    assert rows == {"w": 6, **{f"k{e}": 1 for e in range(7)}}
