@@ -84,6 +84,14 @@ class SnapshotTable:
             return self.seed.select(*[c.name for c in self.schema.fields])
         return self.spark.createDataFrame([], self.schema)
 
+    def before(self, epoch: int) -> DataFrame:
+        """The store as written by the micro-batches before ``epoch`` (snapshot ``epoch`` or older)."""
+        return self.read(below=epoch + 1)
+
+    def through(self, epoch: int) -> DataFrame:
+        """The store including micro-batch ``epoch`` (snapshot ``epoch + 1`` or older)."""
+        return self.read(below=epoch + 2)
+
     def publish(self, df: DataFrame, version: int, keep: int = 2) -> None:
         """Write ``df`` as snapshot ``version``; prune this writer's older snapshots.
 
@@ -154,13 +162,21 @@ class ChangelogTable:
         self._compacted: list[int] = []
 
     def read(self, below: int | None = None) -> DataFrame:
-        """The store as of micro-batches before ``below`` (all of them if None)."""
+        """The store as of micro-batches before ``below`` (all of them if None).
+
+        Snapshot ``v`` holds micro-batches before ``v``, so any snapshot up
+        to ``below`` can serve as the base.
+        """
+        return self._state(below, below)
+
+    def _state(self, below: int | None, newest_snapshot: int | None) -> DataFrame:
         from pyspark.sql import functions as F
 
         from tagtally.sinks.keyed import latest_row_per_key, upsert
 
-        base_version = self.snapshots.latest_version(below)
-        base = self.snapshots.read(below)
+        snapshot_below = None if newest_snapshot is None else newest_snapshot + 1
+        base_version = self.snapshots.latest_version(snapshot_below)
+        base = self.snapshots.read(snapshot_below)
         changed = self.changes.read(below=below, since=base_version)
         values = [c.name for c in self.schema.fields if c.name not in self.keys]
         latest = latest_row_per_key(changed, self.keys, [self.EPOCH], values)
@@ -169,6 +185,14 @@ class ChangelogTable:
             *[F.col(c) for c in columns]
         )
 
+    def before(self, epoch: int) -> DataFrame:
+        """The store as written by the micro-batches before ``epoch``."""
+        return self.read(below=epoch)
+
+    def through(self, epoch: int) -> DataFrame:
+        """The store including micro-batch ``epoch``."""
+        return self.read(below=epoch + 1)
+
     def apply(self, rows: DataFrame, epoch: int) -> None:
         """Record the changed rows of micro-batch ``epoch``; compact periodically."""
         from pyspark.sql import functions as F
@@ -177,7 +201,8 @@ class ChangelogTable:
         self.changes.write(rows.select(*columns, F.lit(epoch).cast("bigint").alias(self.EPOCH)), epoch)
         self._written.add(epoch)
         if (epoch + 1) % self.compact_every == 0:
-            self.snapshots.publish(self.read(below=epoch + 1), epoch + 1)
+            # Built from older snapshots only: a replay must not read the folder it rewrites.
+            self.snapshots.publish(self._state(epoch + 1, epoch), epoch + 1)
             if epoch + 1 not in self._compacted:
                 self._compacted.append(epoch + 1)
             self._prune()

@@ -142,22 +142,37 @@ def _show(df: DataFrame, rows: int) -> None:
 Store = SnapshotTable | ChangelogTable
 
 
-def upsert_sink(store: Store, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: upsert the batch's rows into ``store`` by key (replay-safe).
+def write_changes(store: Store, changes: DataFrame, keys: list[str], epoch: int) -> None:
+    """Replace the rows of the keys in ``changes`` as of micro-batch ``epoch`` (replay-safe).
 
     A :class:`ChangelogTable` records only the changed rows; a
     :class:`SnapshotTable` is rewritten as a whole new snapshot.
     """
+    if isinstance(store, ChangelogTable):
+        store.apply(changes, epoch)
+    else:
+        store.publish(upsert(store.before(epoch), changes, keys), epoch + 1)
+
+
+def upsert_sink(store: Store, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: upsert the batch's rows into ``store`` by key."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        if isinstance(store, ChangelogTable):
-            store.apply(batch, epoch)
-        else:
-            store.publish(upsert(store.read(below=epoch + 1), batch, keys), epoch + 1)
+        write_changes(store, batch, keys, epoch)
 
     return write
 
 
+def added_counts(old: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
+    """New rows of the keys in ``delta``: their stored count plus the delta."""
+    touched = null_safe_semi_join(old.select(*keys, "count"), delta, keys)
+    return (
+        touched.unionByName(delta.select(*keys, F.col("count").cast("bigint").alias("count")))
+        .groupBy(*keys)
+        .agg(F.sum("count").cast("bigint").alias("count"))
+    )
+
+
 def running_totals(rows: DataFrame, keys: list[str], store: Store, checkpoint: str,
                    trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Stateful count of ``rows`` by ``keys``, upserted into ``store`` after each trigger."""
@@ -165,13 +180,12 @@ def running_totals(rows: DataFrame, keys: list[str], store: Store, checkpoint: s
     return _start(counts, "update", upsert_sink(store, keys), checkpoint, trigger)
 
 
-def merge_latest_period(old: DataFrame, counts: DataFrame) -> DataFrame:
-    """Period store (word, batch_id, count) after a trigger's (batch_id, word, count).
+def latest_period_changes(old: DataFrame, counts: DataFrame) -> DataFrame:
+    """New period rows (word, batch_id, count) of the words in a trigger's counts.
 
     For each word of the trigger, counts of the same batch add up, a greater
     batch replaces the stored one, and an older batch leaves it alone.  Rows
     from an earlier writer (null batch_id) count as older than any batch.
-    Untouched words keep their stored rows.
     """
     this_run = old.where(F.col("batch_id").isNotNull())
     touched = null_safe_semi_join(this_run, counts, ["word"])
@@ -181,8 +195,12 @@ def merge_latest_period(old: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy("batch_id", "word")
         .agg(F.sum("count").cast("bigint").alias("count"))
     )
-    latest = latest_of_batches(per_batch, "word").select("word", "batch_id", "count")
-    return upsert(old.select("word", "batch_id", "count"), latest, ["word"])
+    return latest_of_batches(per_batch, "word").select("word", "batch_id", "count")
+
+
+def merge_latest_period(old: DataFrame, counts: DataFrame) -> DataFrame:
+    """Period store after a trigger's counts; untouched words keep their stored rows."""
+    return upsert(old.select("word", "batch_id", "count"), latest_period_changes(old, counts), ["word"])
 
 
 # --------------------------------------------------------------------------- word jobs
@@ -202,7 +220,7 @@ def whole_tag_totals_job(spark: SparkSession, source: Source, store: Store, chec
     return [running_totals(tags, ["tag"], store, checkpoint, trigger)]
 
 
-def latest_period_job(spark: SparkSession, source: Source, store: SnapshotTable, checkpoint: str,
+def latest_period_job(spark: SparkSession, source: Source, store: Store, checkpoint: str,
                       trigger: dict = AVAILABLE_NOW, preview_rows: int = 0) -> list[StreamingQuery]:
     """Per word, the count of the last batch that held it, upserted after each trigger.
 
@@ -216,14 +234,15 @@ def latest_period_job(spark: SparkSession, source: Source, store: SnapshotTable,
         try:
             if preview_rows:
                 _show(counts.orderBy("word", "batch_id").limit(preview_rows), preview_rows)
-            store.publish(merge_latest_period(store.read(below=epoch + 1), counts), epoch + 1)
+            changes = latest_period_changes(store.before(epoch), counts)
+            write_changes(store, changes, ["word"], epoch)
         finally:
             counts.unpersist()
 
     return [_start(words, "append", write, checkpoint, trigger)]
 
 
-def tag_counts_job(spark: SparkSession, source: Source, totals: Store, period: SnapshotTable,
+def tag_counts_job(spark: SparkSession, source: Source, totals: Store, period: Store,
                    checkpoint_root: str, trigger: dict = AVAILABLE_NOW, preview_rows: int = 10) -> list[StreamingQuery]:
     """Word totals and latest-period word counts kept in keyed stores.
 
@@ -267,7 +286,7 @@ def preview_job(spark: SparkSession, source: Source, log: EpochLog, checkpoint:
     return [_start(words, "append", write, checkpoint, trigger)]
 
 
-def fan_out_job(spark: SparkSession, source: Source, per_batch: SnapshotTable, totals: SnapshotTable,
+def fan_out_job(spark: SparkSession, source: Source, per_batch: Store, totals: Store,
                 checkpoint: str, trigger: dict = AVAILABLE_NOW, preview_rows: int = 10) -> list[StreamingQuery]:
     """One read per trigger feeding a preview, per-batch counts and running totals.
 
@@ -282,9 +301,10 @@ def fan_out_job(spark: SparkSession, source: Source, per_batch: SnapshotTable, t
         counts = batch.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count")).persist()
         try:
             _show(preview_per_batch(counts, ["word"], preview_rows).orderBy("batch_id", "word"), 1000)
-            per_batch.publish(add_counts(per_batch.read(below=epoch + 1), counts, ["batch_id", "word"]), epoch + 1)
+            batch_keys = ["batch_id", "word"]
+            write_changes(per_batch, added_counts(per_batch.before(epoch), counts, batch_keys), batch_keys, epoch)
             word_counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
-            totals.publish(add_counts(totals.read(below=epoch + 1), word_counts, ["word"]), epoch + 1)
+            write_changes(totals, added_counts(totals.before(epoch), word_counts, ["word"]), ["word"], epoch)
         finally:
             counts.unpersist()
 
@@ -355,8 +375,8 @@ def pair_counts_job(spark: SparkSession, source: Source, entity: str, store: Sto
     return queries
 
 
-def publisher_profiles_job(spark: SparkSession, source: Source, totals: SnapshotTable,
-                           profiles: SnapshotTable, checkpoint: str,
+def publisher_profiles_job(spark: SparkSession, source: Source, totals: Store,
+                           profiles: Store, checkpoint: str,
                            trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Running (publisher, tag) totals, and the profiles of publishers they touch.
 
@@ -371,11 +391,10 @@ def publisher_profiles_job(spark: SparkSession, source: Source, totals: Snapshot
     def write(updated: DataFrame, epoch: int) -> None:
         updated = updated.persist()
         try:
-            totals.publish(upsert(totals.read(below=epoch + 1), updated, ["publisher", "tag"]), epoch + 1)
-            current = totals.read()
+            write_changes(totals, updated, ["publisher", "tag"], epoch)
+            current = totals.through(epoch)
             touched = null_safe_semi_join(current, updated, ["publisher"])
-            fresh = tag_profiles(touched, "publisher")
-            profiles.publish(upsert(profiles.read(below=epoch + 1), fresh, ["publisher"]), epoch + 1)
+            write_changes(profiles, tag_profiles(touched, "publisher"), ["publisher"], epoch)
         finally:
             updated.unpersist()
 
@@ -429,7 +448,7 @@ def pair_history_job(spark: SparkSession, source: Source, entity: str, history_d
             deltas.write(per_batch, epoch)
             written = partition_values(spark, history_dir, "batch_id")
             first = trigger_batches[0]
-            base = totals.read(below=epoch + 1)
+            base = totals.before(epoch)
             if written and first <= written[-1]:
                 # Late rows: rebuild every snapshot from the first touched batch on.
                 all_deltas = deltas.read(below=epoch + 1)
@@ -461,7 +480,7 @@ def pair_history_job(spark: SparkSession, source: Source, entity: str, history_d
                 .parquet(history_dir)
             )
             trigger_totals = per_batch.groupBy(*keys).agg(F.sum("count").alias("count"))
-            totals.publish(add_counts(totals.read(below=epoch + 1), trigger_totals, keys), epoch + 1)
+            totals.publish(add_counts(totals.before(epoch), trigger_totals, keys), epoch + 1)
         finally:
             batch.unpersist()
 

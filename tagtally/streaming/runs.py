@@ -90,7 +90,7 @@ def stream_word_counts_per_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_period_word_counts(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_latest_period_word_counts")
-    store = run.store("period", jobs.PERIOD)
+    store = run.changelog("period", jobs.PERIOD, ["word"])
     wait(jobs.latest_period_job(spark, _games_source(root), store, run.path("checkpoint")))
     return store.read().select("word", "batch_id", "count")
 
@@ -105,8 +105,8 @@ def stream_batch_sizes(spark: SparkSession, root: str) -> DataFrame:
 def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Running word totals from the job that also previews and writes per-batch counts."""
     run = Run(spark, "stream_fan_out")
-    per_batch = run.store("per_batch", jobs.BATCH_WORDS)
-    totals = run.store("totals", stores.WORD_COUNTS)
+    per_batch = run.changelog("per_batch", jobs.BATCH_WORDS, ["batch_id", "word"])
+    totals = run.changelog("totals", stores.WORD_COUNTS, ["word"])
     wait(jobs.fan_out_job(spark, _games_source(root), per_batch, totals, run.path("checkpoint")))
     return totals.read()
 
@@ -158,7 +158,7 @@ def tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
         "word", F.lit(None).cast("bigint").alias("batch_id"), F.col("count").cast("bigint").alias("count")
     )
     totals = run.changelog("word_totals_store", stores.WORD_COUNTS, ["word"], totals_seed)
-    period = run.store("word_period_store", jobs.PERIOD, period_seed)
+    period = run.changelog("word_period_store", jobs.PERIOD, ["word"], period_seed)
     wait(jobs.tag_counts_job(spark, _games_source(root), totals, period, run.path("checkpoints")))
     return totals.read()
 
@@ -212,8 +212,8 @@ def publisher_tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_publisher_tag_profiles(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_publisher_tag_profiles")
-    totals = run.store("totals", stores.pair_counts_schema("publisher"))
-    profiles = run.store("profiles", jobs.profiles_schema("publisher"))
+    totals = run.changelog("totals", stores.pair_counts_schema("publisher"), ["publisher", "tag"])
+    profiles = run.changelog("profiles", jobs.profiles_schema("publisher"), ["publisher"])
     wait(jobs.publisher_profiles_job(spark, _games_source(root), totals, profiles, run.path("checkpoint")))
     return profiles.read()
 

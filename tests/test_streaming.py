@@ -280,3 +280,35 @@ def test_changelog_prunes_changes_covered_by_compactions(spark, tmp_path):
     assert kept == [4, 5, 6]
     rows = dict((r.word, r["count"]) for r in store.read().collect())
     assert rows == {"w": 6, **{f"k{e}": 1 for e in range(7)}}
+
+
+@pytest.mark.parametrize("kind", ["snapshot", "changelog"])
+def test_read_modify_write_stores_are_replay_safe(spark, tmp_path, kind):
+    from tagtally.sinks.versioned import ChangelogTable
+
+    if kind == "changelog":
+        period = ChangelogTable(spark, str(tmp_path / "p"), jobs.PERIOD, ["word"], compact_every=2)
+        totals = ChangelogTable(spark, str(tmp_path / "t"), stores.WORD_COUNTS, ["word"], compact_every=2)
+    else:
+        period = SnapshotTable(spark, str(tmp_path / "p"), jobs.PERIOD)
+        totals = SnapshotTable(spark, str(tmp_path / "t"), stores.WORD_COUNTS)
+    schema = "batch_id bigint, word string, count bigint"
+    triggers = [
+        spark.createDataFrame([(0, "a", 2), (1, "b", 1)], schema),
+        spark.createDataFrame([(1, "a", 3), (0, "b", 4)], schema),
+        spark.createDataFrame([(1, "a", 1), (2, "c", 5)], schema),
+    ]
+
+    def run(epoch):
+        counts = triggers[epoch]
+        jobs.write_changes(period, jobs.latest_period_changes(period.before(epoch), counts), ["word"], epoch)
+        words_delta = counts.groupBy("word").agg(F.sum("count").alias("count"))
+        jobs.write_changes(totals, jobs.added_counts(totals.before(epoch), words_delta, ["word"]), ["word"], epoch)
+
+    for epoch in range(3):
+        run(epoch)
+    run(2)
+    run(2)
+    latest = sorted(tuple(r) for r in period.read().collect())
+    assert latest == [("a", 1, 4), ("b", 1, 1), ("c", 2, 5)]
+    assert sorted(tuple(r) for r in totals.read().collect()) == [("a", 6), ("b", 5), ("c", 5)]
