@@ -471,10 +471,12 @@ def pair_history_job(spark: SparkSession, source: Source, entity: str, history_d
                 recent.select("batch_id", *keys, "count")
             )
             batch_ids = spark.createDataFrame([(b,) for b in [BEFORE_ALL_BATCHES, *targets]], "batch_id bigint")
-            snapshots = running_history(seeded, batch_ids, keys).where(F.col("batch_id") != BEFORE_ALL_BATCHES)
+            writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            snapshots = running_history(seeded, batch_ids, keys, cluster_into=writers).where(
+                F.col("batch_id") != BEFORE_ALL_BATCHES
+            )
             (
-                snapshots.repartition("batch_id")
-                .write.mode("overwrite")
+                snapshots.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
                 .parquet(history_dir)

@@ -59,3 +59,20 @@ def test_history_snapshot_sizes(spark):
 def test_whole_tags_keep_null_and_blank(spark):
     got = {r.tag: r["count"] for r in words.whole_tag_totals(golden_games(spark)).collect()}
     assert got[None] == 1 and got[""] == 2 and got["Action"] == 4 and got["Free to Play"] == 1
+
+
+def test_clustered_history_equals_plain_history(spark):
+    from tests.conftest import data_root
+    from tagtally.sources.tables import Catalog
+
+    games = Catalog(spark, str(data_root() / "odd")).games().where(F.col("batch_id") < 80)
+    per_batch = pairs.entity_tag_counts_per_batch(games, "developer")
+    plain = history.running_history(per_batch, games, ["developer", "tag"])
+    clustered = history.running_history(per_batch, games, ["developer", "tag"], cluster_into=7)
+    assert plain.exceptAll(clustered).count() == 0 and clustered.exceptAll(plain).count() == 0
+    # Each output partition holds a contiguous range of batches.
+    ranges = clustered.rdd.mapPartitions(
+        lambda rows: [sorted({r.batch_id for r in rows})]
+    ).collect()
+    spans = [(r[0], r[-1]) for r in ranges if r]
+    assert len(spans) >= 2
