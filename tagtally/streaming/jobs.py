@@ -9,11 +9,14 @@ Design:
 * **Running totals** are streaming aggregations (``groupBy().count()``) in
   ``update`` mode.  Their state lives in the state store, is checkpointed with
   the source offsets, and never expires, so totals carry on after a restart.
-* **Stores** are :class:`~tagtally.sinks.versioned.SnapshotTable` folders.  In
-  ``foreachBatch`` the updated keys are upserted into the newest snapshot below
-  the micro-batch id and published as that id's snapshot.  A micro-batch that
-  is replayed after a failure rebuilds the same snapshot, so writes are
-  idempotent.
+* **Stores** are :class:`~tagtally.sinks.versioned.ChangelogTable` or
+  :class:`~tagtally.sinks.versioned.SnapshotTable` folders.  In
+  ``foreachBatch`` each micro-batch computes the new rows of the keys it
+  touched from the store as it stood before that micro-batch
+  (:func:`write_changes`): a changelog table appends just those rows, a
+  snapshot table publishes a whole new snapshot.  Both are versioned by the
+  micro-batch id, so a micro-batch replayed after a failure writes the same
+  rows again and the store stays as if it had run once.
 * **Per-batch results** group by the ``batch_id`` column, not by trigger, so
   they do not depend on how the engine cuts the input into triggers.
 * **Side outputs** (quarantine, previews) come from a second query on the same
