@@ -120,14 +120,18 @@ class EpochLog:
             f"{self.path}/epoch={epoch}"
         )
 
-    def read(self, below: int | None = None, since: int | None = None) -> DataFrame:
-        """Rows of the published epochs in [since, below) (open ends when not given)."""
+    def epochs(self, below: int | None = None, since: int | None = None) -> dict[int, str]:
+        """Published epochs in [since, below) and their folders."""
         epochs = _published_children(self.spark, self.path, "epoch=")
-        paths = [
-            epochs[e]
-            for e in sorted(epochs)
+        return {
+            e: path
+            for e, path in sorted(epochs.items())
             if (below is None or e < below) and (since is None or e >= since)
-        ]
+        }
+
+    def read(self, below: int | None = None, since: int | None = None) -> DataFrame:
+        """Rows of the published epochs in [since, below) (open ends when not given)."""
+        paths = list(self.epochs(below, since).values())
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -174,16 +178,23 @@ class ChangelogTable:
 
         from tagtally.sinks.keyed import latest_row_per_key, upsert
 
+        columns = [c.name for c in self.schema.fields]
         snapshot_below = None if newest_snapshot is None else newest_snapshot + 1
         base_version = self.snapshots.latest_version(snapshot_below)
-        base = self.snapshots.read(snapshot_below)
-        changed = self.changes.read(below=below, since=base_version)
-        values = [c.name for c in self.schema.fields if c.name not in self.keys]
-        latest = latest_row_per_key(changed, self.keys, [self.EPOCH], values)
-        columns = [c.name for c in self.schema.fields]
-        return upsert(base.select(*columns), latest.select(*columns), self.keys).select(
-            *[F.col(c) for c in columns]
-        )
+        base = self.snapshots.read(snapshot_below).select(*columns)
+        epochs = self.changes.epochs(below=below, since=base_version)
+        if not epochs:
+            return base
+        changed = self.spark.read.schema(self.changes.schema).parquet(*epochs.values())
+        if len(epochs) == 1:
+            # One micro-batch writes each key once.
+            latest = changed.select(*columns)
+        else:
+            values = [c for c in columns if c not in self.keys]
+            latest = latest_row_per_key(changed, self.keys, [self.EPOCH], values).select(*columns)
+        if base_version is None and self.snapshots.seed is None:
+            return latest
+        return upsert(base, latest, self.keys).select(*[F.col(c) for c in columns])
 
     def before(self, epoch: int) -> DataFrame:
         """The store as written by the micro-batches before ``epoch``."""
