@@ -1,7 +1,6 @@
 """Result documents, latest versions, rejections and store repairs, checked by brute force."""
 
 import json
-from collections import defaultdict
 
 import pytest
 

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import Row
 
 from tagtally.sources.game_docs import parse_game_docs
 from tagtally.plans import reports

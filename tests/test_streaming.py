@@ -1,6 +1,5 @@
 """Streaming jobs: stream equals batch, restarts, replays and exactly-once outputs."""
 
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tagtally.sources.tables import Catalog
 from tagtally.streaming import jobs
 from tagtally.streaming.jobs import Source, wait
 from tests.conftest import data_root
-from tests.fixtures import GOLDEN_PUBLISHER_TOTALS, GOLDEN_WORD_TOTALS, add_file, games_rows, golden_games, stage_files
+from tests.fixtures import GOLDEN_WORD_TOTALS, add_file, games_rows, golden_games, stage_files
 
 
 def same_rows(a, b):
