@@ -33,22 +33,23 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _published_children(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """Numbered child folders ``<prefix><n>`` of ``path`` that hold a _SUCCESS marker."""
+    """Numbered child folders ``<prefix><n>`` of ``path`` that hold a _SUCCESS marker.
+
+    One glob for the markers finds them all, instead of a call per folder.
+    """
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return {}
     jvm = spark.sparkContext._jvm
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, f"{prefix}*/{SUCCESS}")) or []
     found: dict[int, str] = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(prefix):
-            continue
+    for status in markers:
+        folder = status.getPath().getParent()
         try:
-            number = int(name[len(prefix):])
+            number = int(folder.getName()[len(prefix):])
         except ValueError:
             continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)):
-            found[number] = status.getPath().toString()
+        found[number] = folder.toString()
     return found
 
 
