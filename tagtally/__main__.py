@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tagtally.plans import stores
 from tagtally.session import build_session
-from tagtally.sinks.versioned import EpochLog, SnapshotTable
+from tagtally.sinks.versioned import COMPACT_EVERY, ChangelogTable, EpochLog
 from tagtally.sources.tables import read_pair_store, read_word_store
 from tagtally.streaming import jobs
 
@@ -77,8 +77,8 @@ def start(spark, args) -> list:
             period_seed = read_word_store(spark, args.period_seed).select(
                 "word", F.lit(None).cast("bigint").alias("batch_id"), F.col("count").cast("bigint").alias("count")
             )
-        totals = SnapshotTable(spark, args.store, stores.WORD_COUNTS, seed)
-        period = SnapshotTable(spark, args.period_store, jobs.PERIOD, period_seed)
+        totals = ChangelogTable(spark, args.store, stores.WORD_COUNTS, ["word"], seed)
+        period = ChangelogTable(spark, args.period_store, jobs.PERIOD, ["word"], period_seed)
         return jobs.tag_counts_job(spark, source, totals, period, args.checkpoint, trigger)
     if args.job in ("developer-tags", "publisher-tags"):
         _require(args, "store", "quarantine")
@@ -90,18 +90,19 @@ def start(spark, args) -> list:
                 seed = stores.repair_developer_tag_store(raw).select("developer", "tag", "count")
             else:
                 seed = raw.select("publisher", "tag", F.col("count").cast("bigint").alias("count"))
-        store = SnapshotTable(spark, args.store, stores.pair_counts_schema(entity), seed)
-        quarantine = EpochLog(spark, args.quarantine, jobs.REJECTED)
+        store = ChangelogTable(spark, args.store, stores.pair_counts_schema(entity), [entity, "tag"], seed)
+        quarantine = EpochLog(spark, args.quarantine, jobs.REJECTED, COMPACT_EVERY)
         return jobs.pair_counts_job(spark, source, entity, store, quarantine, args.checkpoint, trigger)
     if args.job == "preview":
         _require(args, "output")
-        return jobs.preview_job(spark, source, EpochLog(spark, args.output, jobs.BATCH_WORDS), args.checkpoint, trigger)
+        log = EpochLog(spark, args.output, jobs.BATCH_WORDS, COMPACT_EVERY)
+        return jobs.preview_job(spark, source, log, args.checkpoint, trigger)
     if args.job == "developer-history":
         _require(args, "output", "store")
         return jobs.pair_history_job(spark, source, "developer", args.output, args.store, args.checkpoint, trigger)
     _require(args, "store", "quarantine")
     accepted = jobs.typed_docs_log(spark, args.store)
-    quarantine = EpochLog(spark, args.quarantine, jobs.QUARANTINE)
+    quarantine = EpochLog(spark, args.quarantine, jobs.QUARANTINE, COMPACT_EVERY)
     return jobs.ingest_game_docs_job(spark, source, accepted, quarantine, args.checkpoint, trigger)
 
 

@@ -108,18 +108,45 @@ class SnapshotTable:
             self._written.discard(old)
 
 
+# Micro-batches between compactions of the append-only logs and changelog tables.
+COMPACT_EVERY = 20
+
+
 class EpochLog:
-    """An append-only table written one micro-batch at a time, replay-safe."""
+    """An append-only table written one micro-batch at a time, replay-safe.
+
+    Each micro-batch writes its rows to ``epoch=<id>``, overwritten if the
+    micro-batch is replayed; readers take published epochs only.  With
+    ``compact_every``, every that many micro-batches all rows so far are
+    rewritten as one ``compacted=<n>`` folder (rows of epochs before ``n``)
+    and this writer's epoch folders that two compactions cover are removed,
+    so a long-running log keeps few, large files and readers list few folders.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, compact_every: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.compact_every = compact_every
+        self._written: set[int] = set()
+        self._compacted: list[int] = []
 
     def write(self, df: DataFrame, epoch: int) -> None:
         df.select(*[c.name for c in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/epoch={epoch}"
         )
+        self._written.add(epoch)
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            # Built from older compactions only: a replay must not read the folder it rewrites.
+            rows = self._rows(below=epoch + 1, newest_compaction=epoch)
+            rows.write.mode("overwrite").parquet(f"{self.path}/compacted={epoch + 1}")
+            if epoch + 1 not in self._compacted:
+                self._compacted.append(epoch + 1)
+            if len(self._compacted) >= 2:
+                covered = self._compacted[-2]
+                for old in sorted(e for e in self._written if e < covered):
+                    _delete_if_made(self.spark, f"{self.path}/epoch={old}")
+                    self._written.discard(old)
 
     def epochs(self, below: int | None = None, since: int | None = None) -> dict[int, str]:
         """Published epochs in [since, below) and their folders."""
@@ -130,13 +157,24 @@ class EpochLog:
             if (below is None or e < below) and (since is None or e >= since)
         }
 
-    def read(self, below: int | None = None, since: int | None = None) -> DataFrame:
-        """Rows of the published epochs in [since, below) (open ends when not given)."""
-        paths = list(self.epochs(below, since).values())
+    def _rows(self, below: int | None, newest_compaction: int | None) -> DataFrame:
+        compactions = _published_children(self.spark, self.path, "compacted=")
+        usable = [c for c in compactions if newest_compaction is None or c <= newest_compaction]
+        base = max(usable) if usable else None
+        paths = ([compactions[base]] if base is not None else []) + list(self.epochs(below, base).values())
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read(self, below: int | None = None, since: int | None = None) -> DataFrame:
+        """Rows of the published epochs in [since, below) (open ends when not given)."""
+        if since is not None:
+            paths = list(self.epochs(below, since).values())
+            if not paths:
+                return self.spark.createDataFrame([], self.schema)
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._rows(below, below)
+
 
 class ChangelogTable:
     """A keyed store kept as a compacted snapshot plus the changes of each micro-batch.
@@ -154,7 +192,7 @@ class ChangelogTable:
     EPOCH = "_epoch"
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                 seed: DataFrame | None = None, compact_every: int = 20):
+                 seed: DataFrame | None = None, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema

@@ -42,7 +42,7 @@ from tagtally.operators.rankings import preview_per_batch, tag_profiles
 from tagtally.operators.words import latest_of_batches, words_of
 from tagtally.plans.documents import accepted_documents, quarantined_lines, split_parsed
 from tagtally.sinks.keyed import add_counts, null_safe_semi_join, upsert
-from tagtally.sinks.versioned import ChangelogTable, EpochLog, SnapshotTable, partition_values
+from tagtally.sinks.versioned import COMPACT_EVERY, ChangelogTable, EpochLog, SnapshotTable, partition_values
 from tagtally.streaming.readers import read_game_docs_stream, read_games_stream
 from tagtally import schemas
 
@@ -438,7 +438,7 @@ def pair_history_job(spark: SparkSession, source: Source, entity: str, history_d
     keys = [entity, "tag"]
     state = state_dir.rstrip("/")
     totals = SnapshotTable(spark, f"{state}/totals", counts_schema(entity, "tag"))
-    deltas = EpochLog(spark, f"{state}/per_batch", history_deltas_schema(entity))
+    deltas = EpochLog(spark, f"{state}/per_batch", history_deltas_schema(entity), COMPACT_EVERY)
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -547,4 +547,4 @@ def ingest_game_docs_job(spark: SparkSession, source: Source, accepted: EpochLog
 
 
 def typed_docs_log(spark: SparkSession, path: str) -> EpochLog:
-    return EpochLog(spark, path, schemas.TYPED_DOCS)
+    return EpochLog(spark, path, schemas.TYPED_DOCS, COMPACT_EVERY)

@@ -17,7 +17,7 @@ from tagtally import schemas
 from tagtally.plans import stores
 from tagtally.plans.documents import document_pair_counts, document_word_counts
 from tagtally.session import new_run_dir
-from tagtally.sinks.versioned import ChangelogTable, EpochLog, SnapshotTable
+from tagtally.sinks.versioned import COMPACT_EVERY, ChangelogTable, EpochLog, SnapshotTable
 from tagtally.sources.tables import Catalog
 from tagtally.streaming import jobs
 from tagtally.streaming.jobs import AVAILABLE_NOW, Source, wait
@@ -37,7 +37,7 @@ class Run:
         return SnapshotTable(self.spark, self.path(name), schema, seed)
 
     def log(self, name: str, schema) -> EpochLog:
-        return EpochLog(self.spark, self.path(name), schema)
+        return EpochLog(self.spark, self.path(name), schema, COMPACT_EVERY)
 
     def changelog(self, name: str, schema, keys: list[str], seed: DataFrame | None = None) -> ChangelogTable:
         return ChangelogTable(self.spark, self.path(name), schema, keys, seed)

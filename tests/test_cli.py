@@ -2,7 +2,7 @@
 
 from tagtally.__main__ import build_parser, parse_trigger, start
 from tagtally.plans import stores
-from tagtally.sinks.versioned import SnapshotTable
+from tagtally.sinks.versioned import ChangelogTable
 from tagtally.streaming import jobs
 from tests.fixtures import GOLDEN_PUBLISHER_TOTALS, GOLDEN_WORD_TOTALS, golden_games, stage_files
 
@@ -23,7 +23,7 @@ def test_publisher_and_tag_jobs_from_the_command_line(spark, tmp_path):
          "--store", str(tmp_path / "pub"), "--quarantine", str(tmp_path / "q")]
     )
     jobs.wait(start(spark, args))
-    store = SnapshotTable(spark, str(tmp_path / "pub"), stores.pair_counts_schema("publisher"))
+    store = ChangelogTable(spark, str(tmp_path / "pub"), stores.pair_counts_schema("publisher"), ["publisher", "tag"])
     assert {(r.publisher, r.tag): r["count"] for r in store.read().collect()} == GOLDEN_PUBLISHER_TOTALS
 
     args = build_parser().parse_args(
@@ -31,5 +31,5 @@ def test_publisher_and_tag_jobs_from_the_command_line(spark, tmp_path):
          "--store", str(tmp_path / "words"), "--period-store", str(tmp_path / "period")]
     )
     jobs.wait(start(spark, args))
-    words = SnapshotTable(spark, str(tmp_path / "words"), stores.WORD_COUNTS)
+    words = ChangelogTable(spark, str(tmp_path / "words"), stores.WORD_COUNTS, ["word"])
     assert {r.word: r["count"] for r in words.read().collect()} == GOLDEN_WORD_TOTALS

@@ -311,3 +311,16 @@ def test_read_modify_write_stores_are_replay_safe(spark, tmp_path, kind):
     latest = sorted(tuple(r) for r in period.read().collect())
     assert latest == [("a", 1, 4), ("b", 1, 1), ("c", 2, 5)]
     assert sorted(tuple(r) for r in totals.read().collect()) == [("a", 6), ("b", 5), ("c", 5)]
+
+
+def test_epoch_log_compacts_and_stays_replay_safe(spark, tmp_path):
+    log = EpochLog(spark, str(tmp_path / "log"), stores.WORD_COUNTS, compact_every=2)
+    batches = [spark.createDataFrame([(f"w{e}", e)], "word string, count bigint") for e in range(7)]
+    for epoch, batch in enumerate(batches):
+        log.write(batch, epoch)
+    log.write(batches[5], 5)
+    log.write(batches[6], 6)
+    assert sorted(tuple(r) for r in log.read().collect()) == [(f"w{e}", e) for e in range(7)]
+    assert sorted(tuple(r) for r in log.read(below=5).collect()) == [(f"w{e}", e) for e in range(5)]
+    folders = sorted(p.name for p in (tmp_path / "log").iterdir())
+    assert "compacted=6" in folders and "epoch=0" not in folders and "epoch=6" in folders
