@@ -115,3 +115,56 @@ def test_quarantine_summary_counts_failed_lines_per_file(spark, catalog):
             want[(source_file, reason)] += 1
     got = {(r.source_file, r.reason): r.lines for r in reports.quarantine_summary(spark, catalog).collect()}
     assert got == dict(want)
+
+
+def _brute_docs_pairs(parsed, entity):
+    from collections import Counter
+
+    out = Counter()
+    for doc in parsed:
+        if doc["reason"] is not None:
+            continue
+        developer, names, tags = doc["developer"], doc[entity], doc["tags"]
+        if developer is not None and "" in developer:
+            continue
+        if names is None or (names and tags is None) or (names and tags and None in names):
+            continue
+        for name in names:
+            if name in ("", None):
+                continue
+            for tag in tags or []:
+                out[(name, tag)] += 1
+    return out
+
+
+def _brute_docs_words(parsed):
+    from collections import Counter
+
+    out = Counter()
+    for doc in parsed:
+        if doc["reason"] is not None or doc["tags"] is None:
+            continue
+        line = " ".join("null" if t is None else t for t in doc["tags"])
+        line = "".join(c for c in line.replace("Document", "").replace("tags=", "") if c not in ",[]{}").rstrip(" ")
+        if line:
+            out.update(line.split(" "))
+    return out
+
+
+@pytest.mark.parametrize("catalog", catalog_dirs())
+def test_export_totals_follow_the_catalog_rules(spark, catalog):
+    import duckdb
+
+    from tagtally.streaming import runs
+
+    rows = duckdb.connect().execute(
+        f"SELECT line_id, body FROM read_parquet('{catalog}/game_docs.parquet')"
+    ).fetchall()
+    parsed = [brute_force_parse(line_id, body) for line_id, body in rows]
+    for entity, run in (("publisher", runs.docs_to_publisher_tag_totals), ("developer", runs.docs_to_developer_tag_totals)):
+        got = {(r[entity], r.tag): r["count"] for r in run(spark, catalog).collect()}
+        assert got == dict(_brute_docs_pairs(parsed, entity)), entity
+    words = {r.word: r["count"] for r in runs.docs_to_word_totals(spark, catalog).collect()}
+    assert words == dict(_brute_docs_words(parsed))
+    accepted = {r.line_id for r in runs.ingest_game_docs(spark, catalog).collect()}
+    assert accepted == {d["line_id"] for d in parsed if d["reason"] is None}
