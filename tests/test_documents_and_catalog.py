@@ -90,6 +90,7 @@ def test_top_tags_put_null_after_equal_counts(spark):
 
 
 def test_rejection_reasons_in_order(spark):
+    # Made-up catalog rows, one per defect.
     docs = [
         (1, 0, None, ["P"], ["t"]),
         (2, 0, ["D"], ["P"], None),

@@ -82,6 +82,7 @@ def test_tag_counts_job_keeps_untouched_store_rows(spark, tmp_path):
 
 
 def test_pair_job_quarantines_and_upserts_null_safe(spark, tmp_path):
+    # Made-up catalog rows and stored rows for the test.
     docs = [
         (1, 0, ["Acme"], ["Orbit"], ["Action", None]),
         (2, 0, None, ["Orbit"], ["Action"]),
