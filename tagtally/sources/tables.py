@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtally import schemas
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_games(spark: SparkSession, path: str) -> DataFrame:
     """The delivered catalog: one row per delivered document, repeats kept."""
     return spark.read.schema(schemas.GAMES).parquet(path)
@@ -34,14 +40,21 @@ def read_pair_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Catalog:
-    """The tables of one catalog folder, each read with its declared schema."""
+    """The tables of one catalog folder, each read with its declared schema.
+
+    A table is ``<root>/<table>.parquet`` (a file or a folder of Parquet
+    files); a plain ``<root>/<table>`` folder is accepted too.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        preferred = f"{self.root}/{table}.parquet"
+        if not _exists(self.spark, preferred) and _exists(self.spark, f"{self.root}/{table}"):
+            return f"{self.root}/{table}"
+        return preferred
 
     def games(self) -> DataFrame:
         return read_games(self.spark, self.path("games"))

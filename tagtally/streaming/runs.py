@@ -43,12 +43,13 @@ class Run:
         return ChangelogTable(self.spark, self.path(name), schema, keys, seed)
 
 
-def _games_source(root: str, max_files: int | None = None, max_bytes: int | None = None) -> Source:
-    return Source(f"{root.rstrip('/')}/games.parquet", max_files, max_bytes)
+def _games_source(spark: SparkSession, root: str, max_files: int | None = None,
+                  max_bytes: int | None = None) -> Source:
+    return Source(Catalog(spark, root).path("games"), max_files, max_bytes)
 
 
-def _docs_source(root: str) -> Source:
-    return Source(f"{root.rstrip('/')}/game_docs.parquet")
+def _docs_source(spark: SparkSession, root: str) -> Source:
+    return Source(Catalog(spark, root).path("game_docs"))
 
 
 # --------------------------------------------------------------------------- words
@@ -58,7 +59,7 @@ def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running word totals kept in streaming state; the store after the stream drains."""
     run = Run(spark, "stream_word_totals")
     store = run.changelog("totals", stores.WORD_COUNTS, ["word"])
-    wait(jobs.word_totals_job(spark, _games_source(root), store, run.path("checkpoint")))
+    wait(jobs.word_totals_job(spark, _games_source(spark, root), store, run.path("checkpoint")))
     return store.read()
 
 
@@ -70,35 +71,35 @@ def tag_counts_restart(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "tag_counts_restart")
     store = run.changelog("totals", stores.WORD_COUNTS, ["word"])
     for _ in range(2):
-        wait(jobs.word_totals_job(spark, _games_source(root), store, run.path("checkpoint")))
+        wait(jobs.word_totals_job(spark, _games_source(spark, root), store, run.path("checkpoint")))
     return store.read()
 
 
 def stream_whole_tag_totals(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_whole_tag_totals")
     store = run.changelog("totals", jobs.counts_schema("tag"), ["tag"])
-    wait(jobs.whole_tag_totals_job(spark, _games_source(root), store, run.path("checkpoint")))
+    wait(jobs.whole_tag_totals_job(spark, _games_source(spark, root), store, run.path("checkpoint")))
     return store.read()
 
 
 def stream_word_counts_per_batch(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_word_counts_per_batch")
     store = run.changelog("per_batch", jobs.BATCH_WORDS, ["batch_id", "word"])
-    wait(jobs.word_counts_per_batch_job(spark, _games_source(root), store, run.path("checkpoint")))
+    wait(jobs.word_counts_per_batch_job(spark, _games_source(spark, root), store, run.path("checkpoint")))
     return store.read()
 
 
 def stream_latest_period_word_counts(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_latest_period_word_counts")
     store = run.changelog("period", jobs.PERIOD, ["word"])
-    wait(jobs.latest_period_job(spark, _games_source(root), store, run.path("checkpoint")))
+    wait(jobs.latest_period_job(spark, _games_source(spark, root), store, run.path("checkpoint")))
     return store.read().select("word", "batch_id", "count")
 
 
 def stream_batch_sizes(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_batch_sizes")
     store = run.changelog("sizes", jobs.BATCH_SIZES, ["batch_id"])
-    wait(jobs.batch_sizes_job(spark, _games_source(root), store, run.path("checkpoint")))
+    wait(jobs.batch_sizes_job(spark, _games_source(spark, root), store, run.path("checkpoint")))
     return store.read()
 
 
@@ -107,7 +108,7 @@ def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_fan_out")
     per_batch = run.changelog("per_batch", jobs.BATCH_WORDS, ["batch_id", "word"])
     totals = run.changelog("totals", stores.WORD_COUNTS, ["word"])
-    wait(jobs.fan_out_job(spark, _games_source(root), per_batch, totals, run.path("checkpoint")))
+    wait(jobs.fan_out_job(spark, _games_source(spark, root), per_batch, totals, run.path("checkpoint")))
     return totals.read()
 
 
@@ -115,7 +116,7 @@ def tag_counts_preview_job(spark: SparkSession, root: str) -> DataFrame:
     """(batch_id, word, count): the first ten words of each batch, as printed."""
     run = Run(spark, "tag_counts_preview_job")
     log = run.log("preview", jobs.BATCH_WORDS)
-    wait(jobs.preview_job(spark, _games_source(root), log, run.path("checkpoint")))
+    wait(jobs.preview_job(spark, _games_source(spark, root), log, run.path("checkpoint")))
     return log.read()
 
 
@@ -124,7 +125,7 @@ def processing_time_word_counts(spark: SparkSession, root: str, interval: str =
     run = Run(spark, "processing_time_word_counts")
     log = run.log("per_trigger", jobs.TRIGGER_WORDS)
     queries = jobs.trigger_word_counts_job(
-        spark, _games_source(root), log, run.path("checkpoint"), {"processingTime": interval}
+        spark, _games_source(spark, root), log, run.path("checkpoint"), {"processingTime": interval}
     )
     for query in queries:
         query.processAllAvailable()
@@ -141,7 +142,7 @@ def stream_new_files(spark: SparkSession, root: str, interval: str = "1 second")
     run = Run(spark, "stream_new_files")
     store = run.store("totals", stores.WORD_COUNTS)
     queries = jobs.word_totals_job(
-        spark, _games_source(root), store, run.path("checkpoint"), {"processingTime": interval}
+        spark, _games_source(spark, root), store, run.path("checkpoint"), {"processingTime": interval}
     )
     for query in queries:
         query.processAllAvailable()
@@ -159,7 +160,7 @@ def tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
     )
     totals = run.changelog("word_totals_store", stores.WORD_COUNTS, ["word"], totals_seed)
     period = run.changelog("word_period_store", jobs.PERIOD, ["word"], period_seed)
-    wait(jobs.tag_counts_job(spark, _games_source(root), totals, period, run.path("checkpoints")))
+    wait(jobs.tag_counts_job(spark, _games_source(spark, root), totals, period, run.path("checkpoints")))
     return totals.read()
 
 
@@ -174,7 +175,7 @@ def _pair_totals(spark: SparkSession, root: str, entity: str, name: str, seed: D
     for _ in range(1 + restarts):
         wait(
             jobs.pair_counts_job(
-                spark, _games_source(root), entity, store, quarantine, run.path("checkpoints"),
+                spark, _games_source(spark, root), entity, store, quarantine, run.path("checkpoints"),
                 AVAILABLE_NOW, preview_rows,
             )
         )
@@ -214,7 +215,7 @@ def stream_publisher_tag_profiles(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_publisher_tag_profiles")
     totals = run.changelog("totals", stores.pair_counts_schema("publisher"), ["publisher", "tag"])
     profiles = run.changelog("profiles", jobs.profiles_schema("publisher"), ["publisher"])
-    wait(jobs.publisher_profiles_job(spark, _games_source(root), totals, profiles, run.path("checkpoint")))
+    wait(jobs.publisher_profiles_job(spark, _games_source(spark, root), totals, profiles, run.path("checkpoint")))
     return profiles.read()
 
 
@@ -222,7 +223,7 @@ def developer_tag_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots of all running (developer, tag) totals after every batch."""
     run = Run(spark, "developer_tag_history_job")
     history_dir = run.path("history")
-    wait(jobs.pair_history_job(spark, _games_source(root), "developer", history_dir, run.path("state"),
+    wait(jobs.pair_history_job(spark, _games_source(spark, root), "developer", history_dir, run.path("state"),
                                run.path("checkpoint")))
     return jobs.read_history(spark, history_dir, "developer")
 
@@ -231,7 +232,7 @@ def stream_games(spark: SparkSession, root: str, max_bytes_per_trigger: int = 8
     """Every delivered row, fed through a rate-bounded stream into a Parquet sink."""
     run = Run(spark, "stream_games")
     sink = run.path("delivered")
-    wait(jobs.deliver_games_job(spark, _games_source(root, max_bytes=max_bytes_per_trigger), sink, run.path("checkpoint")))
+    wait(jobs.deliver_games_job(spark, _games_source(spark, root, max_bytes=max_bytes_per_trigger), sink, run.path("checkpoint")))
     return spark.read.schema(schemas.GAMES).parquet(sink)
 
 
@@ -241,7 +242,7 @@ def stream_games(spark: SparkSession, root: str, max_bytes_per_trigger: int = 8
 def _ingest(spark: SparkSession, root: str, run: Run) -> EpochLog:
     accepted = jobs.typed_docs_log(spark, run.path("documents"))
     quarantine = run.log("quarantine", jobs.QUARANTINE)
-    wait(jobs.ingest_game_docs_job(spark, _docs_source(root), accepted, quarantine, run.path("checkpoint")))
+    wait(jobs.ingest_game_docs_job(spark, _docs_source(spark, root), accepted, quarantine, run.path("checkpoint")))
     return accepted
 
 

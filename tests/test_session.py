@@ -8,3 +8,14 @@ def test_run_folders_live_under_the_checkpoint_folder(spark):
     assert root == checkpoint_dir(spark).rstrip("/")
     first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert first.startswith(root + "/job-") and second.startswith(root + "/job-") and first != second
+
+
+def test_catalog_reads_plain_table_folders(spark, tmp_path):
+    from tagtally.sources.tables import Catalog
+    from tests.fixtures import golden_games
+
+    golden_games(spark).write.parquet(str(tmp_path / "games"))
+    catalog = Catalog(spark, str(tmp_path))
+    assert catalog.path("games") == f"{tmp_path}/games"
+    assert catalog.games().count() == 9
+    assert catalog.path("game_docs") == f"{tmp_path}/game_docs.parquet"
