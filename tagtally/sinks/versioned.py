@@ -117,10 +117,11 @@ class EpochLog:
 
     Each micro-batch writes its rows to ``epoch=<id>``, overwritten if the
     micro-batch is replayed; readers take published epochs only.  With
-    ``compact_every``, every that many micro-batches all rows so far are
-    rewritten as one ``compacted=<n>`` folder (rows of epochs before ``n``)
-    and this writer's epoch folders that two compactions cover are removed,
-    so a long-running log keeps few, large files and readers list few folders.
+    ``compact_every``, every that many micro-batches the epochs written since
+    the previous compaction are merged into one segment ``compacted=<n>``
+    (rows of the epochs from the previous segment up to ``n``), and this
+    writer's epoch folders that two segments cover are removed.  Each row is
+    compacted once, and a long-running log keeps few, larger files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, compact_every: int | None = None):
@@ -137,8 +138,11 @@ class EpochLog:
         )
         self._written.add(epoch)
         if self.compact_every and (epoch + 1) % self.compact_every == 0:
-            # Built from older compactions only: a replay must not read the folder it rewrites.
-            rows = self._rows(below=epoch + 1, newest_compaction=epoch)
+            # Earlier segments only: a replay must not read the folder it rewrites.
+            earlier = [c for c in self._segments() if c <= epoch]
+            since = max(earlier) if earlier else None
+            paths = list(self.epochs(below=epoch + 1, since=since).values())
+            rows = self._read_paths(paths)
             rows.write.mode("overwrite").parquet(f"{self.path}/compacted={epoch + 1}")
             if epoch + 1 not in self._compacted:
                 self._compacted.append(epoch + 1)
@@ -148,6 +152,14 @@ class EpochLog:
                     _delete_if_made(self.spark, f"{self.path}/epoch={old}")
                     self._written.discard(old)
 
+    def _segments(self) -> dict[int, str]:
+        return _published_children(self.spark, self.path, "compacted=")
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def epochs(self, below: int | None = None, since: int | None = None) -> dict[int, str]:
         """Published epochs in [since, below) and their folders."""
         epochs = _published_children(self.spark, self.path, "epoch=")
@@ -157,23 +169,15 @@ class EpochLog:
             if (below is None or e < below) and (since is None or e >= since)
         }
 
-    def _rows(self, below: int | None, newest_compaction: int | None) -> DataFrame:
-        compactions = _published_children(self.spark, self.path, "compacted=")
-        usable = [c for c in compactions if newest_compaction is None or c <= newest_compaction]
-        base = max(usable) if usable else None
-        paths = ([compactions[base]] if base is not None else []) + list(self.epochs(below, base).values())
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
     def read(self, below: int | None = None, since: int | None = None) -> DataFrame:
         """Rows of the published epochs in [since, below) (open ends when not given)."""
         if since is not None:
-            paths = list(self.epochs(below, since).values())
-            if not paths:
-                return self.spark.createDataFrame([], self.schema)
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return self._rows(below, below)
+            return self._read_paths(list(self.epochs(below, since).values()))
+        segments = self._segments()
+        usable = sorted(c for c in segments if below is None or c <= below)
+        last = usable[-1] if usable else None
+        paths = [segments[c] for c in usable] + list(self.epochs(below, last).values())
+        return self._read_paths(paths)
 
 
 class ChangelogTable:

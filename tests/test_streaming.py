@@ -325,3 +325,6 @@ def test_epoch_log_compacts_and_stays_replay_safe(spark, tmp_path):
     assert sorted(tuple(r) for r in log.read(below=5).collect()) == [(f"w{e}", e) for e in range(5)]
     folders = sorted(p.name for p in (tmp_path / "log").iterdir())
     assert "compacted=6" in folders and "epoch=0" not in folders and "epoch=6" in folders
+    # Each segment holds only the epochs since the previous one.
+    segment = spark.read.parquet(str(tmp_path / "log" / "compacted=6")).collect()
+    assert sorted(tuple(r) for r in segment) == [("w4", 4), ("w5", 5)]
