@@ -65,3 +65,25 @@ def test_counts_follow_the_rules(spark, docs):
     pub = Counter({(r.publisher, r.tag): r["count"] for r in pairs.entity_tag_totals(games, "publisher").collect()})
     assert dev == brute_pairs(docs, 1)
     assert pub == brute_pairs(docs, 2)
+
+
+# Made-up stored rows and new totals over a tiny key space, null tags included.
+pub_keys = st.tuples(st.sampled_from(["P", "Q"]), st.one_of(st.none(), st.sampled_from(["", "a", "b"])))
+stored = st.lists(st.tuples(pub_keys, st.integers(-5, 50)), max_size=8)
+fresh = st.dictionaries(pub_keys, st.integers(1, 50), max_size=5)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(old_rows=stored, new_totals=fresh)
+def test_upsert_keeps_each_new_key_once_and_other_rows_as_stored(spark, old_rows, new_totals):
+    from tagtally.sinks.keyed import upsert
+
+    schema = "publisher string, tag string, count bigint"
+    old = spark.createDataFrame([(p, t, c) for (p, t), c in old_rows], schema)
+    new = spark.createDataFrame([(p, t, c) for (p, t), c in new_totals.items()], schema)
+    got = Counter(tuple(r) for r in upsert(old, new, ["publisher", "tag"]).collect())
+    want = Counter((p, t, c) for (p, t), c in new_totals.items())
+    want.update((p, t, c) for (p, t), c in old_rows if (p, t) not in new_totals)
+    assert got == want
+    twice = upsert(upsert(old, new, ["publisher", "tag"]), new, ["publisher", "tag"])
+    assert Counter(tuple(r) for r in twice.collect()) == want
