@@ -33,3 +33,35 @@ def test_publisher_and_tag_jobs_from_the_command_line(spark, tmp_path):
     jobs.wait(start(spark, args))
     words = ChangelogTable(spark, str(tmp_path / "words"), stores.WORD_COUNTS, ["word"])
     assert {r.word: r["count"] for r in words.read().collect()} == GOLDEN_WORD_TOTALS
+
+
+def test_ingest_and_history_from_the_command_line(spark, tmp_path):
+    from tagtally.operators import history, pairs
+    from tagtally.plans import documents
+    from tagtally.sources.game_docs import parse_game_docs
+    from tagtally.sources.tables import Catalog
+    from tests.conftest import data_root
+
+    odd = str(data_root() / "odd")
+    args = build_parser().parse_args(
+        ["ingest", "--source", f"{odd}/game_docs.parquet", "--trigger", "available-now",
+         "--checkpoint", str(tmp_path / "ck1"), "--store", str(tmp_path / "docs"),
+         "--quarantine", str(tmp_path / "quarantine")]
+    )
+    jobs.wait(start(spark, args))
+    typed = jobs.typed_docs_log(spark, str(tmp_path / "docs")).read()
+    want = documents.accepted_documents(parse_game_docs(Catalog(spark, odd).game_docs(), carry=("body",)))
+    assert typed.exceptAll(want).count() == 0 and want.exceptAll(typed).count() == 0
+
+    games = golden_games(spark)
+    folder = tmp_path / "landing"
+    stage_files(spark, games, folder, [[0], [1], [2]])
+    args = build_parser().parse_args(
+        ["developer-history", "--source", str(folder), "--trigger", "available-now", "--max-files-per-trigger", "1",
+         "--checkpoint", str(tmp_path / "ck2"), "--output", str(tmp_path / "history"), "--store", str(tmp_path / "state")]
+    )
+    jobs.wait(start(spark, args))
+    got = jobs.read_history(spark, str(tmp_path / "history"), "developer")
+    per_batch = pairs.entity_tag_counts_per_batch(games, "developer")
+    want = history.running_history(per_batch, games, ["developer", "tag"])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
