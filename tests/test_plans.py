@@ -37,3 +37,17 @@ def test_top_tags_limit_each_group_before_the_shuffle(spark):
     catalog = catalog_dirs()[0]
     plan = plan_text(reports.top_tags_per_publisher(spark, catalog))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_history_joins_batch_numbers_by_equality(spark):
+    catalog = catalog_dirs()[0]
+    plan = plan_text(reports.developer_tag_history(spark, catalog))
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_store_upserts_join_null_safe_keys_by_equality(spark):
+    catalog = catalog_dirs()[0]
+    plan = plan_text(reports.upsert_developer_tag_totals(spark, catalog))
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    assert "LeftAnti" in plan
