@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,27 +65,42 @@ def per_row(schema: pa.Schema, handle: Callable[..., list[tuple]], flush: int =
     return run
 
 
-class WordHashes(dict):
-    """Maps a word (bytes) to its 64-bit hash, remembering a bounded number of words."""
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values so that sums and slices of them behave as random."""
+    values = (values ^ (values >> _HALF)) * _MIX
+    return (values ^ (values >> np.uint64(29))) * _MIX
 
-    def __init__(self, limit: int = 400_000):
-        super().__init__()
-        self.limit = limit
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+_BASE = 0xD6E8FEB86659FD93
+_VALUES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
+WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**bits powers of an odd number and of its inverse, modulo 2**64."""
+    columns = []
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        found = np.ones(1, np.uint64)
+        for k in range(bits):
+            found = np.concatenate((found, found * np.uint64(pow(base, 2**k, 2**64))))
+        columns.append(found)
+    return tuple(columns)
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values so that sums and slices of them behave as random."""
-    values = (values ^ (values >> _HALF)) * _MIX
-    return (values ^ (values >> np.uint64(29))) * _MIX
+
+def word_hashes(text: bytes, gaps: np.ndarray = WHITE_SPACE) -> np.ndarray:
+    """64-bit hashes of a text's words, in order.
+
+    gaps: for each byte value, whether it separates words.  The hash is a
+    polynomial in the word's bytes, taken for all words at once from running sums.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    outside = np.concatenate(([True], gaps[codes], [True]))
+    edges = np.flatnonzero(outside[1:] != outside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = _powers(max(20, len(codes).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUES[codes] * powers[: len(codes)], dtype=np.uint64)))
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:

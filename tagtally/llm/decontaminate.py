@@ -9,7 +9,6 @@ up with some shingle of an item are looked at, because others cannot be similar.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import reduce
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.common import WordHashes, per_row, shingles
+from tagtally.llm.common import per_row, shingles, word_hashes
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -29,15 +28,16 @@ NEAR_BITS = 2
 # Benchmark items are searched in blocks of at most this many.
 BLOCK_ITEMS = 20_000
 
-WORD = re.compile(r"\w+")
+# Everything but ASCII letters, digits and the bytes of other scripts separates words.
+GAPS = np.array([value < 128 and not chr(value).isalnum() for value in range(256)])
 FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())])
 BIT_COUNTS = np.array([bin(value).count("1") for value in range(256)], np.uint8)
 
 
-def word_shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
+def word_shingles(text: str | None) -> np.ndarray:
     """Shingle hashes of a text's lower-cased words, without punctuation."""
-    words = [word.encode() for word in WORD.findall((text or "").lower())]
-    return shingles(hashes.of(words), WIDTH) if len(words) >= WIDTH else np.zeros(0, np.uint64)
+    words = word_hashes((text or "").lower().encode(), GAPS)
+    return shingles(words, WIDTH) if len(words) >= WIDTH else np.zeros(0, np.uint64)
 
 
 @dataclass
@@ -54,9 +54,9 @@ class Index:
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Index:
-        hashes, index = WordHashes(), cls()
+        index = cls()
         for item_id, text in rows:
-            found = word_shingles(text, hashes)
+            found = word_shingles(text)
             if len(found):
                 index.ids.append(item_id)
                 index.items.append(found)
@@ -89,9 +89,9 @@ class Index:
         both = np.intersect1d(window, item)
         return float(self.weight(both).sum() / self.weight(union).sum())
 
-    def search(self, text: str | None, hashes: WordHashes) -> list[tuple[int, int, float]]:
+    def search(self, text: str | None) -> list[tuple[int, int, float]]:
         """The best window for each item found in a text: (item_id, first word, similarity)."""
-        found = word_shingles(text, hashes)
+        found = word_shingles(text)
         at = np.flatnonzero(self.maybe[found >> np.uint64(44)]) if len(found) else []
         at = [p for p in at if int(found[p]) in self.places]
         windows = {
@@ -114,7 +114,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
     doc_id, item_id, first_word (position of the window) and similarity.
-    Case, punctuation and white space do not matter.  Items of under five words
+    Case, ASCII punctuation and white space do not matter.  Items of under five words
     are not searched, as ordinary prose holds them too.  Null texts hold nothing.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
@@ -126,10 +126,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = texts.sparkSession.sparkContext.broadcast(Index.of([tuple(row) for row in rows]))
 
         def run(batches):
-            hashes = WordHashes()
-
             def one(doc_id, text):
-                return [(doc_id, *hit) for hit in index.value.search(text, hashes)]
+                return [(doc_id, *hit) for hit in index.value.search(text)]
 
             yield from per_row(FOUND, one)(batches)
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtally.llm.common import WordHashes, broadcast_if_small, materialise, mixed, per_row, shingles
+from tagtally.llm.common import broadcast_if_small, materialise, mixed, per_row, shingles, word_hashes
 from tagtally.llm.linking import connect
 
 # Share of shingles that two unrelated documents are taken to have in common
@@ -109,6 +109,11 @@ def segment_signatures(found: np.ndarray, band: int, plan: Allocation) -> np.nda
     return whole.view(np.int64)
 
 
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """Sorted hashes of a text's distinct shingles."""
+    return np.unique(shingles(word_hashes((text or "").encode().lower()), width))
+
+
 def document_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     """doc_id, set size, a 128-bit key of the set, and its index entries.
 
@@ -118,10 +123,10 @@ def document_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     documents = docs.count()
 
     def run(batches):
-        hashes, seen = WordHashes(), set()
+        seen = set()
 
         def one(doc_id, text):
-            found = np.unique(shingles(hashes.of((text or "").encode().lower().split()), rule.width))
+            found = shingle_set(text, rule.width)
             key = xxhash.xxh3_128_digest(found.tobytes())
             parts = []
             if len(found) and key not in seen and doc_id is not None:
@@ -146,7 +151,7 @@ def verified(docs: DataFrame, rule: Similarity):
 
     def run(batches):
         # In a group of near copies the same texts come up in many pairs.
-        hashes, known, held = WordHashes(), {}, 0
+        known, held = {}, 0
 
         def members(text):
             nonlocal held
@@ -155,7 +160,7 @@ def verified(docs: DataFrame, rule: Similarity):
                     known.clear()
                     held = 0
                 held += len(text)
-                known[text] = np.unique(shingles(hashes.of(text.encode().lower().split()), rule.width))
+                known[text] = shingle_set(text, rule.width)
             return known[text]
 
         def one(a, b, text_a, text_b):

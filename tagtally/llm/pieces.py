@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,8 @@ from tagtally.llm.common import mixed
 MODEL = "piece_bpe_32k.model"
 # Pieces never span a line break, and words are cut at 64 letters.
 UNIT = re.compile(r" {0,8}[^ \n]{1,64}| {1,64}|\n")
-# Units whose lattices a task remembers.
-REMEMBERED = 150_000
 # Documents that are sampled together.
-BATCH = 256
+BATCH = 384
 
 ENCODED = pa.schema([("doc_id", pa.int64()), ("n_pieces", pa.int64()), ("piece_ids", pa.list_(pa.int32())), ("restored", pa.bool_())])
 
@@ -42,7 +40,7 @@ class Vocabulary:
 
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
-        self.bytes, self.pieces, self.spelled = [0] * 256, {}, {}
+        self.bytes, self.spelled, known = [0] * 256, {}, []
         for k in range(model.get_piece_size()):
             piece = model.id_to_piece(k)
             if model.is_byte(k):
@@ -50,81 +48,121 @@ class Vocabulary:
                 self.spelled[k] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(k) or model.is_unknown(k)):
                 plain = piece.replace("▁", " ")
-                self.pieces[plain] = (k, 100.0 ** len(plain) / (11 * (10 - model.get_score(k))))
+                known.append((plain, k, 100.0 ** len(plain) / (11 * (10 - model.get_score(k)))))
                 self.spelled[k] = plain.encode()
-        self.longest = max(map(len, self.pieces))
+        self.longest = max(len(plain) for plain, _, _ in known)
+        # Beginnings of pieces are listed too, without an id, so a search can stop early.
+        whole = {plain for plain, _, _ in known}
+        known += [(start, -1, 0.0) for start in {plain[:n] for plain in whole for n in range(1, len(plain))} - whole]
+        hashes = np.array([self.hash_of(plain) for plain, _, _ in known], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self.ids = np.append(np.array([k for _, k, _ in known])[order], -1)
+        self.weights = np.array([weight for _, _, weight in known])[order]
+        self.ascii = np.array(self.bytes[:128])
+        # First place in the sorted hashes for each value of their leading bits.
+        self.first = np.searchsorted(self.hashes, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))
+        self.probes = int(np.bincount(self.hashes >> np.uint64(46)).max())
+
+    @staticmethod
+    def hash_of(piece: str) -> int:
+        found = np.zeros(1, np.uint64)
+        for letter in piece:
+            found = mixed(found + np.uint64(ord(letter)))
+        return int(found[0])
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of the piece, or beginning of pieces, with each hash, or -1."""
+        place = self.first[hashes >> np.uint64(46)]
+        for _ in range(self.probes):
+            place += self.hashes[place] < hashes
+        return np.where(self.hashes[place] == hashes, place, -1)
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of pieces, without the space that encoding puts first."""
         return b"".join(map(self.spelled.__getitem__, ids)).decode()[1:]
 
 
-class Lattices(dict):
-    """Maps a unit of text to the node at its end; nodes list the pieces that lead to them.
+@dataclass(frozen=True)
+class Lattices:
+    """The lattices of many units of text; a node is a position behind a letter.
 
-    Node n's choices have keys n + (share of the paths up to and including
-    this choice), so one sorted search draws a choice for many nodes at once.
+    The choices that end at node n have keys from n to n + 1, spaced by the
+    share of the paths through them, so one sorted search draws a choice for
+    many nodes at once.  before is the node where a choice starts, -1 at the
+    beginning of its unit.  ends has each unit's last node.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
-        self.nodes, self.keys, self.pieces, self.before = 0, array("d"), array("i"), array("i")
-
-    def __missing__(self, unit: str) -> int:
-        known, longest = self.vocabulary.pieces, self.vocabulary.longest
-        sums, first = [1.0], self.nodes
-        for end in range(1, len(unit) + 1):
-            choices, total = [], 0.0
-            for start in range(max(0, end - longest), end):
-                piece = known.get(unit[start:end])
-                if piece and sums[start]:
-                    total += piece[1] * sums[start]
-                    choices.append((total, piece[0], start))
-            if unit[end - 1] not in known and sums[end - 1]:
-                # A letter without a piece is written in bytes; -1 - its code stands for them.
-                total += sums[end - 1]
-                choices.append((total, -1 - ord(unit[end - 1]), end - 1))
-            for upto, piece_id, start in choices:
-                self.keys.append(self.nodes + upto / total)
-                self.pieces.append(piece_id)
-                self.before.append(first + start - 1 if start else -1)
-            sums.append(total)
-            self.nodes += 1
-        self[unit] = self.nodes - 1
-        return self.nodes - 1
-
-
-def sample(lattices: Lattices, units: list[list[str]], seeds: np.ndarray) -> list[np.ndarray]:
+    keys: np.ndarray
+    pieces: np.ndarray
+    before: np.ndarray
+    ends: np.ndarray
+
+
+def filter_forward(units: list[str], vocabulary: Vocabulary) -> Lattices:
+    """Sum the path weights up to every position of every unit."""
+    letters = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.array([len(unit) for unit in units])
+    ends = np.cumsum(lengths) - 1
+    offset = np.arange(len(letters)) - np.repeat(ends + 1 - lengths, lengths)
+    left = np.repeat(lengths, lengths) - offset
+    starts, hashes, found = np.arange(len(letters)), np.zeros(len(letters), np.uint64), []
+    for length in range(1, min(vocabulary.longest, int(lengths.max())) + 1):
+        open_ = left[starts] >= length
+        starts = starts[open_]
+        hashes = mixed(hashes[open_] + letters[starts + length - 1])
+        place = vocabulary.find(hashes)
+        known = vocabulary.ids[place] >= 0
+        found.append((starts[known], starts[known] + length - 1, vocabulary.ids[place[known]], vocabulary.weights[place[known]]))
+        if length == 1:
+            # A letter without a piece is written in bytes; -1 - its code stands for several.
+            alone = starts[~known]
+            code = letters[alone].astype(np.int64)
+            piece = np.where(code < 128, vocabulary.ascii[np.minimum(code, 127)], -1 - code)
+            found.append((alone, alone, piece, np.ones(len(alone))))
+        starts, hashes = starts[place >= 0], hashes[place >= 0]
+    start, end, piece, weight = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.argsort(offset[end], kind="stable")
+    cuts = np.searchsorted(offset[end][order], np.arange(int(lengths.max()) + 1))
+    sums, share = np.zeros(len(letters)), np.zeros(len(end))
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        rows = order[low:high]
+        share[rows] = weight[rows] * np.where(offset[start[rows]] > 0, sums[start[rows] - 1], 1.0)
+        np.add.at(sums, end[rows], share[rows])
+    order = np.argsort(end, kind="stable")
+    start, end, piece = start[order], end[order], piece[order]
+    upto = np.cumsum(share[order] / sums[end])
+    last = np.append(end[1:] != end[:-1], True)
+    upto[last] = end[last] + 1
+    return Lattices(upto, piece, np.where(offset[start] > 0, start - 1, -1), ends)
+
+
+def sample(texts: list[list[str]], seeds: np.ndarray, vocabulary: Vocabulary) -> list[np.ndarray]:
     """One sampled segmentation for each text, given its units and seed."""
-    lengths = np.array([len(found) for found in units])
-    node = np.fromiter((lattices[unit] for found in units for unit in found), np.int64, lengths.sum())
-    keys, pieces, before = (np.array(column) for column in (lattices.keys, lattices.pieces, lattices.before))
-    place = np.arange(len(node)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    numbers: dict[str, int] = {}
+    unit = np.array([numbers.setdefault(unit, len(numbers)) for found in texts for unit in found], np.int64)
+    lattices = filter_forward(list(numbers), vocabulary)
+    lengths = np.array([len(found) for found in texts])
+    place = np.arange(len(unit)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     seed = mixed(np.repeat(seeds, lengths) + mixed(place.astype(np.uint64)))
-    alive, steps = np.arange(len(node)), []
+    node, alive, steps = lattices.ends[unit], np.arange(len(unit)), []
     while len(alive):
         seed = mixed(seed + np.uint64(1))
         draw = (seed >> np.uint64(11)).astype(np.float64) / 2.0**53
-        choice = np.minimum(np.searchsorted(keys, node + draw, side="right"), len(keys) - 1)
-        steps.append((alive, pieces[choice]))
-        node = before[choice]
+        choice = np.searchsorted(lattices.keys, node + draw, side="right")
+        steps.append((alive, lattices.pieces[choice]))
+        node = lattices.before[choice]
         going = node >= 0
         alive, node, seed = alive[going], node[going], seed[going]
     # Pieces were drawn from each unit's end; put them in reading order.
-    count = np.zeros(lengths.sum(), np.int64)
+    count = np.zeros(len(unit), np.int64)
     for where, _ in steps:
         count[where] += 1
     ends = np.cumsum(count)
-    found = np.zeros(int(ends[-1]) if len(ends) else 0, np.int64)
+    found = np.zeros(int(ends[-1]), np.int64)
     for k, (where, piece) in enumerate(steps):
         found[ends[where] - 1 - k] = piece
-    cuts = np.concatenate(([0], ends))[np.cumsum(lengths)]
-    return np.split(found, cuts[:-1])
+    return np.split(found, ends[np.cumsum(lengths)[:-1] - 1])
 
 
 def _with_bytes(found: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -146,15 +184,12 @@ def encode(docs: DataFrame, model_file: str | None = None, seed: int = 0) -> Dat
 
     def run(batches):
         words = vocabulary.value
-        lattices = Lattices(words)
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
                 ids, texts = (column.to_pylist() for column in part.columns)
-                if len(lattices) > REMEMBERED:
-                    lattices.reset()
                 keys = mixed(np.array([k or 0 for k in ids], np.int64).view(np.uint64) + np.uint64(seed))
-                found = sample(lattices, [UNIT.findall(" " + (text or "")) for text in texts], keys)
+                found = sample([UNIT.findall(" " + (text or "")) for text in texts], keys, words)
                 rows = [None if t is None else _with_bytes(f, words) for t, f in zip(texts, found, strict=True)]
                 restored = [r is None or words.decode(r.tolist()) == t for t, r in zip(texts, rows, strict=True)]
                 sizes = [None if r is None else len(r) for r in rows]
