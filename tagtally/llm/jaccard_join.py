@@ -204,7 +204,7 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
         .select(F.coalesce("first_id", "id").alias("id"), "band", "spare", "block", "n").distinct()
     )
     frequent = F.row_number().over(Window.partitionBy("id", "band").orderBy(F.desc("n"), "block"))
-    members = shared.withColumn("rank", frequent).where("rank > spare").select("block", "id")
+    members = shared.withColumn("rank", frequent).where("rank > spare").select("block", "id", F.lit(0).alias("code"))
     groups = connect(materialise(members, "blocks"), verified(docs, rule))
     # A document of several rows with different texts belongs to the groups of all its texts.
     named = copies.toDF("doc_id", "first_id").join(groups.toDF("first_id", "component_id"), "first_id", "left")

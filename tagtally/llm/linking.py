@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.common import materialise
@@ -43,24 +43,32 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
 
 
-def connect(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def always(left: Column, right: Column) -> Column:
+    return F.lit(True)
+
+
+def connect(
+    members: DataFrame, similar: Callable[[DataFrame], DataFrame], near: Callable[[Column, Column], Column] = always
+) -> DataFrame:
     """Groups of similar items: rows (id, component) for every item that has a partner.
 
-    members: written table of (block, id), holding only blocks of two or more items.
+    members: written table of (block, id, code), holding only blocks of two or more items.
     similar: keeps, of candidate pairs (a, b) with a < b, those that are similar.
+    near: a cheap condition on two items' codes that similar ones always meet.
     """
-    hubs = members.groupBy("block").agg(F.min("id").alias("a"))
-    stars = members.join(hubs, "block").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    hubs = members.groupBy("block").agg(F.min(F.struct("id", "code")).alias("hub"))
+    stars = members.join(hubs, "block").where(F.col("hub.id") < F.col("id")).where(near(F.col("hub.code"), F.col("code")))
+    stars = stars.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
     stars = materialise(stars, "candidates")
     links = materialise(similar(stars), "similar")
     found = components(links)
 
-    grouped = members.join(found, "id", "left").select("block", "id", F.coalesce("component", "id").alias("component"))
+    grouped = members.join(found, "id", "left").select("block", "id", "code", F.coalesce("component", "id").alias("component"))
     split = grouped.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_blocks = materialise(grouped.join(split.select("block"), "block", "left_semi"), "open-blocks")
-    left = open_blocks.select("block", F.col("id").alias("a"), F.col("component").alias("ca"))
-    right = open_blocks.select("block", F.col("id").alias("b"), F.col("component").alias("cb"))
-    rest = left.join(right, "block").where("a < b and ca <> cb").select("a", "b").distinct()
+    left = open_blocks.select("block", F.col("id").alias("a"), F.col("component").alias("ga"), F.col("code").alias("ca"))
+    right = open_blocks.select("block", F.col("id").alias("b"), F.col("component").alias("gb"), F.col("code").alias("cb"))
+    rest = left.join(right, "block").where("a < b and ga <> gb").where(near(F.col("ca"), F.col("cb"))).select("a", "b").distinct()
     rest = materialise(rest.join(stars, ["a", "b"], "left_anti"), "candidates")
     if rest.isEmpty():
         return found
