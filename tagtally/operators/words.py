@@ -52,8 +52,8 @@ def word_counts_per_batch(games: DataFrame) -> DataFrame:
 
 def latest_of_batches(per_batch: DataFrame, *keys: str) -> DataFrame:
     """Per key, the batch_id and count of the greatest batch that holds the key."""
-    latest = F.max(F.struct("batch_id", "count")).alias("latest")
-    return per_batch.groupBy(*keys).agg(latest).select(*keys, "latest.batch_id", "latest.count")
+    count = F.max_by("count", "batch_id").alias("count")
+    return per_batch.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"), count)
 
 
 def latest_period_word_counts(games: DataFrame) -> DataFrame:

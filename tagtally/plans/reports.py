@@ -179,10 +179,12 @@ def parse_game_docs(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- stores
 
 
-def upsert_latest_period(spark: SparkSession, root: str) -> DataFrame:
-    """The period store after writing each word's latest-batch count."""
+def upsert_latest_period(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Each word's latest-batch count upserted into the period store, published atomically."""
     cat = Catalog(spark, root)
-    return stores.upsert_latest_period(cat.games(), cat.word_period_store())
+    result = stores.upsert_latest_period(cat.games(), cat.word_period_store())
+    target = store_dir or new_run_dir(spark, "word_period_store")
+    return stores.rewrite_store(spark, result, target, stores.WORD_COUNTS)
 
 
 def repair_developer_tag_store(spark: SparkSession, root: str) -> DataFrame:
@@ -190,10 +192,12 @@ def repair_developer_tag_store(spark: SparkSession, root: str) -> DataFrame:
     return stores.repair_developer_tag_store(Catalog(spark, root).developer_tag_store())
 
 
-def upsert_developer_tag_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The repaired developer store with this catalog's totals upserted."""
+def upsert_developer_tag_totals(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """This catalog's totals upserted into the repaired developer store, published atomically."""
     cat = Catalog(spark, root)
-    return stores.upsert_developer_tag_totals(cat.games(), cat.developer_tag_store())
+    result = stores.upsert_developer_tag_totals(cat.games(), cat.developer_tag_store())
+    target = store_dir or new_run_dir(spark, "developer_tag_store")
+    return stores.rewrite_store(spark, result, target, stores.pair_counts_schema("developer"))
 
 
 def upsert_word_totals(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 Streaming checkpoints, store versions and lineage cuts must live on storage
 that every executor and a restarted driver can reach.  The cluster names that
 folder in ``spark.checkpoint.dir``; :func:`shared_dir` reads it from the
-session and never falls back to a machine-local temporary folder.
+session.  Only a single-machine session without that setting gets a private
+temporary folder.
 """
 
 from __future__ import annotations

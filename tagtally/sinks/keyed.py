@@ -1,39 +1,27 @@
 """Set-based keyed writes.
 
-A keyed upsert is an anti-join of the old rows against the new keys plus a
-union with the new rows.  Keys match null-safely (``<=>``), so a null tag is a
-key that matches only a null tag and never ends up twice.  Spark plans the
-null-safe condition as an equi-join, so the anti-join is a shuffle (or, when
-adaptive execution measures one side as small, a broadcast) hash join rather
-than a nested loop.
+A keyed upsert puts old and new rows together and keeps, for each key, the new
+ones where there are any.  The new rows are computed once.  A null tag is a key
+that matches only a null tag and never ends up twice.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` whose key has no null-safe match among ``right``'s keys."""
-    lhs = left.alias("_l")
-    rhs = right.select(*keys).alias("_r")
-    cond = reduce(
-        lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
-    )
-    return lhs.join(rhs, cond, "left_anti").select(*[F.col(f"_l.{c}").alias(c) for c in left.columns])
-
-
 def upsert(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """``new`` plus every ``old`` row whose key is not in ``new`` (columns of ``new``).
 
     Old rows of untouched keys stay exactly as stored, duplicates included.
     Applying the same ``new`` twice gives the same rows.
     """
-    kept = null_safe_anti_join(old.select(*new.columns), new, keys)
-    return kept.unionByName(new)
+    both = old.select(*new.columns, F.lit(0).alias("_new")).unionByName(new.withColumn("_new", F.lit(1)))
+    newest = F.max("_new").over(Window.partitionBy(*keys))
+    return both.withColumn("_newest", newest).where("_new = _newest").select(*new.columns)
 
 
 def latest_row_per_key(

@@ -72,6 +72,10 @@ class SnapshotTable:
     def versions(self) -> dict[int, str]:
         return _published_children(self.spark, self.path, "v=")
 
+    def started(self) -> bool:
+        """Whether anything has been published here."""
+        return self.latest_version() is not None
+
     def latest_version(self, below: int | None = None) -> int | None:
         candidates = [v for v in self.versions() if below is None or v < below]
         return max(candidates) if candidates else None
@@ -152,6 +156,10 @@ class EpochLog:
                     _delete_if_made(self.spark, f"{self.path}/epoch={old}")
                     self._written.discard(old)
 
+    def started(self) -> bool:
+        """Whether any micro-batch has been written here."""
+        return bool(self.epochs() or self._segments())
+
     def _segments(self) -> dict[int, str]:
         return _published_children(self.spark, self.path, "compacted=")
 
@@ -239,6 +247,10 @@ class ChangelogTable:
             return latest
         return upsert(base, latest, self.keys).select(*[F.col(c) for c in columns])
 
+    def started(self) -> bool:
+        """Whether any micro-batch has been written here."""
+        return self.changes.started() or self.snapshots.started()
+
     def before(self, epoch: int) -> DataFrame:
         """The store as written by the micro-batches before ``epoch``."""
         return self.read(below=epoch)

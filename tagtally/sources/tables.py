@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtally import schemas
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -52,7 +52,7 @@ class Catalog:
 
     def path(self, table: str) -> str:
         preferred = f"{self.root}/{table}.parquet"
-        if not _exists(self.spark, preferred) and _exists(self.spark, f"{self.root}/{table}"):
+        if not path_exists(self.spark, preferred) and path_exists(self.spark, f"{self.root}/{table}"):
             return f"{self.root}/{table}"
         return preferred
 

@@ -43,6 +43,7 @@ from tagtally.operators.words import latest_of_batches, words_of
 from tagtally.plans.documents import accepted_documents, quarantined_lines, split_parsed
 from tagtally.sinks.keyed import add_counts, null_safe_semi_join, upsert
 from tagtally.sinks.versioned import COMPACT_EVERY, ChangelogTable, EpochLog, SnapshotTable, partition_values
+from tagtally.sources.tables import path_exists
 from tagtally.streaming.readers import read_game_docs_stream, read_games_stream
 from tagtally import schemas
 
@@ -127,22 +128,38 @@ def wait(queries: list[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
+Store = SnapshotTable | ChangelogTable
+
+
 def _start(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
-           trigger: dict, name: str | None = None) -> StreamingQuery:
+           trigger: dict, *outputs: Store | EpochLog) -> StreamingQuery:
+    """Start a query whose sink writes ``outputs``, versioned by the checkpoint's micro-batch ids.
+
+    A new checkpoint counts from 0 again, so the newer versions of an earlier
+    run would hide its rows; that is refused.
+    """
+    if any(output.started() for output in outputs) and not path_exists(stream.sparkSession, f"{checkpoint}/offsets"):
+        raise ValueError(
+            f"{checkpoint} is a new checkpoint, but its outputs hold micro-batches of an earlier one: "
+            "write to new folders, seeded with the old stores' rows"
+        )
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     return writer.trigger(**trigger).start()
 
 
-def _show(df: DataFrame, rows: int) -> None:
-    df.show(rows, truncate=False)
-
+def show_first_of_batches(counts: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """Print each batch's first ``rows`` counts in key order, for every batch; returns what it printed.
 
-# --------------------------------------------------------------------------- sinks
+    counts: one row for each (batch_id, *keys).  What is printed grows with the
+    batches of a trigger, not with its rows.
+    """
+    kept = preview_per_batch(counts, keys, rows).persist()
+    order = [F.col(key).asc_nulls_first() for key in ["batch_id", *keys]]
+    kept.orderBy(*order).show(max(1, kept.count()), truncate=False)
+    return kept
 
 
-Store = SnapshotTable | ChangelogTable
+# --------------------------------------------------------------------------- sinks
 
 
 def write_changes(store: Store, changes: DataFrame, keys: list[str], epoch: int) -> None:
@@ -180,7 +197,7 @@ def running_totals(rows: DataFrame, keys: list[str], store: Store, checkpoint: s
                    trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Stateful count of ``rows`` by ``keys``, upserted into ``store`` after each trigger."""
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, "update", upsert_sink(store, keys), checkpoint, trigger)
+    return _start(counts, "update", upsert_sink(store, keys), checkpoint, trigger, store)
 
 
 def latest_period_changes(old: DataFrame, counts: DataFrame) -> DataFrame:
@@ -201,11 +218,6 @@ def latest_period_changes(old: DataFrame, counts: DataFrame) -> DataFrame:
     return latest_of_batches(per_batch, "word").select("word", "batch_id", "count")
 
 
-def merge_latest_period(old: DataFrame, counts: DataFrame) -> DataFrame:
-    """Period store after a trigger's counts; untouched words keep their stored rows."""
-    return upsert(old.select("word", "batch_id", "count"), latest_period_changes(old, counts), ["word"])
-
-
 # --------------------------------------------------------------------------- word jobs
 
 
@@ -228,7 +240,7 @@ def latest_period_job(spark: SparkSession, source: Source, store: Store, checkpo
     """Per word, the count of the last batch that held it, upserted after each trigger.
 
     ``store`` has the layout (word, batch_id, count).  With ``preview_rows``,
-    each trigger's first word counts in word order are printed.
+    each batch's first word counts in word order are printed.
     """
     words = words_of(source.games(spark), ("batch_id",))
 
@@ -236,13 +248,13 @@ def latest_period_job(spark: SparkSession, source: Source, store: Store, checkpo
         counts = batch.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count")).persist()
         try:
             if preview_rows:
-                _show(counts.orderBy("word", "batch_id").limit(preview_rows), preview_rows)
+                show_first_of_batches(counts, ["word"], preview_rows).unpersist()
             changes = latest_period_changes(store.before(epoch), counts)
             write_changes(store, changes, ["word"], epoch)
         finally:
             counts.unpersist()
 
-    return [_start(words, "append", write, checkpoint, trigger)]
+    return [_start(words, "append", write, checkpoint, trigger, store)]
 
 
 def tag_counts_job(spark: SparkSession, source: Source, totals: Store, period: Store,
@@ -279,14 +291,13 @@ def preview_job(spark: SparkSession, source: Source, log: EpochLog, checkpoint:
 
     def write(batch: DataFrame, epoch: int) -> None:
         counts = batch.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
-        kept = preview_per_batch(counts, ["word"], rows).persist()
+        kept = show_first_of_batches(counts, ["word"], rows)
         try:
-            _show(kept.orderBy("batch_id", "word"), 1000)
             log.write(kept, epoch)
         finally:
             kept.unpersist()
 
-    return [_start(words, "append", write, checkpoint, trigger)]
+    return [_start(words, "append", write, checkpoint, trigger, log)]
 
 
 def fan_out_job(spark: SparkSession, source: Source, per_batch: Store, totals: Store,
@@ -303,7 +314,7 @@ def fan_out_job(spark: SparkSession, source: Source, per_batch: Store, totals: S
     def write(batch: DataFrame, epoch: int) -> None:
         counts = batch.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count")).persist()
         try:
-            _show(preview_per_batch(counts, ["word"], preview_rows).orderBy("batch_id", "word"), 1000)
+            show_first_of_batches(counts, ["word"], preview_rows).unpersist()
             batch_keys = ["batch_id", "word"]
             write_changes(per_batch, added_counts(per_batch.before(epoch), counts, batch_keys), batch_keys, epoch)
             word_counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -311,7 +322,7 @@ def fan_out_job(spark: SparkSession, source: Source, per_batch: Store, totals: S
         finally:
             counts.unpersist()
 
-    return [_start(words, "append", write, checkpoint, trigger)]
+    return [_start(words, "append", write, checkpoint, trigger, per_batch, totals)]
 
 
 def trigger_word_counts_job(spark: SparkSession, source: Source, log: EpochLog, checkpoint: str,
@@ -323,7 +334,7 @@ def trigger_word_counts_job(spark: SparkSession, source: Source, log: EpochLog,
         counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         log.write(counts.select(F.lit(epoch).cast("bigint").alias("trigger_id"), "word", "count"), epoch)
 
-    return [_start(words, "append", write, checkpoint, trigger)]
+    return [_start(words, "append", write, checkpoint, trigger, log)]
 
 
 def batch_sizes_job(spark: SparkSession, source: Source, store: Store, checkpoint: str,
@@ -334,7 +345,7 @@ def batch_sizes_job(spark: SparkSession, source: Source, store: Store, checkpoin
     sizes = lines.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("documents"), F.sum(pieces).cast("bigint").alias("words")
     )
-    return [_start(sizes, "update", upsert_sink(store, ["batch_id"]), checkpoint, trigger)]
+    return [_start(sizes, "update", upsert_sink(store, ["batch_id"]), checkpoint, trigger, store)]
 
 
 # --------------------------------------------------------------------------- pair jobs
@@ -342,22 +353,25 @@ def batch_sizes_job(spark: SparkSession, source: Source, store: Store, checkpoin
 
 def pair_side_outputs(spark: SparkSession, marked: DataFrame, entity: str, quarantine: EpochLog | None,
                       checkpoint: str, trigger: dict, preview_rows: int) -> StreamingQuery:
-    """Quarantine of rejected games and a preview of each trigger's pair counts."""
+    """Quarantine of rejected games and a preview of each batch's pair counts."""
+    marked = marked.select("game_id", "batch_id", "arrived_at", "reason", entity, "tags")
+    both = quarantine is not None and preview_rows
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        batch = batch.persist() if both else batch
         try:
             if quarantine is not None:
                 rejected = batch.where(F.col("reason").isNotNull())
                 quarantine.write(rejected.select("game_id", "batch_id", "arrived_at", "reason"), epoch)
             if preview_rows:
-                pairs = expand_pairs(batch.where(F.col("reason").isNull()), entity)
-                counts = pairs.groupBy(entity, "tag").agg(F.count(F.lit(1)).alias("count"))
-                _show(counts.orderBy(F.col(entity), F.col("tag").asc_nulls_first()).limit(preview_rows), preview_rows)
+                pairs = expand_pairs(batch.where(F.col("reason").isNull()), entity, carry=("batch_id",))
+                counts = pairs.groupBy("batch_id", entity, "tag").agg(F.count(F.lit(1)).alias("count"))
+                show_first_of_batches(counts, [entity, "tag"], preview_rows).unpersist()
         finally:
-            batch.unpersist()
+            if both:
+                batch.unpersist()
 
-    return _start(marked, "append", write, checkpoint, trigger)
+    return _start(marked, "append", write, checkpoint, trigger, *([quarantine] if quarantine else []))
 
 
 def pair_counts_job(spark: SparkSession, source: Source, entity: str, store: Store,
@@ -401,7 +415,7 @@ def publisher_profiles_job(spark: SparkSession, source: Source, totals: Store,
         finally:
             updated.unpersist()
 
-    return [_start(counts, "update", write, checkpoint, trigger)]
+    return [_start(counts, "update", write, checkpoint, trigger, totals, profiles)]
 
 
 # Stands for "before every batch" when previous totals seed a snapshot run.
@@ -489,7 +503,7 @@ def pair_history_job(spark: SparkSession, source: Source, entity: str, history_d
         finally:
             batch.unpersist()
 
-    return [_start(marked, "append", write, checkpoint, trigger)]
+    return [_start(marked, "append", write, checkpoint, trigger, totals, deltas)]
 
 
 def read_history(spark: SparkSession, history_dir: str, entity: str) -> DataFrame:
@@ -543,7 +557,7 @@ def ingest_game_docs_job(spark: SparkSession, source: Source, accepted: EpochLog
         finally:
             batch.unpersist()
 
-    return [_start(parsed, "append", write, checkpoint, trigger)]
+    return [_start(parsed, "append", write, checkpoint, trigger, accepted, quarantine)]
 
 
 def typed_docs_log(spark: SparkSession, path: str) -> EpochLog:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tagtally import schemas
 from tagtally.plans import stores
-from tagtally.plans.documents import document_pair_counts, document_word_counts
+from tagtally.plans.documents import accepted_documents, document_pair_counts, document_word_counts
 from tagtally.session import new_run_dir
 from tagtally.sinks.versioned import COMPACT_EVERY, ChangelogTable, EpochLog, SnapshotTable
+from tagtally.sources.game_docs import parse_game_docs
 from tagtally.sources.tables import Catalog
 from tagtally.streaming import jobs
 from tagtally.streaming.jobs import AVAILABLE_NOW, Source, wait
@@ -43,13 +44,17 @@ class Run:
         return ChangelogTable(self.spark, self.path(name), schema, keys, seed)
 
 
-def _games_source(spark: SparkSession, root: str, max_files: int | None = None,
+# Files that one trigger takes: with files of 128 MB, some 60 GB for a cluster to share.
+MAX_FILES_PER_TRIGGER = 500
+
+
+def _games_source(spark: SparkSession, root: str, max_files: int | None = MAX_FILES_PER_TRIGGER,
                   max_bytes: int | None = None) -> Source:
     return Source(Catalog(spark, root).path("games"), max_files, max_bytes)
 
 
-def _docs_source(spark: SparkSession, root: str) -> Source:
-    return Source(Catalog(spark, root).path("game_docs"))
+def _docs_source(spark: SparkSession, root: str, max_files: int = MAX_FILES_PER_TRIGGER) -> Source:
+    return Source(Catalog(spark, root).path("game_docs"), max_files)
 
 
 # --------------------------------------------------------------------------- words
@@ -133,23 +138,6 @@ def processing_time_word_counts(spark: SparkSession, root: str, interval: str =
     return log.read()
 
 
-def stream_new_files(spark: SparkSession, root: str, interval: str = "1 second") -> DataFrame:
-    """Word totals from a job that keeps polling its source for new files.
-
-    Here the source holds the catalog's files; the run stops once they have
-    all been picked up.
-    """
-    run = Run(spark, "stream_new_files")
-    store = run.store("totals", stores.WORD_COUNTS)
-    queries = jobs.word_totals_job(
-        spark, _games_source(spark, root), store, run.path("checkpoint"), {"processingTime": interval}
-    )
-    for query in queries:
-        query.processAllAvailable()
-        query.stop()
-    return store.read()
-
-
 def tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """The word totals store after streaming the catalog into the existing stores."""
     cat = Catalog(spark, root)
@@ -228,11 +216,11 @@ def developer_tag_history_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_history(spark, history_dir, "developer")
 
 
-def stream_games(spark: SparkSession, root: str, max_bytes_per_trigger: int = 8 << 20) -> DataFrame:
+def stream_games(spark: SparkSession, root: str, max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
     """Every delivered row, fed through a rate-bounded stream into a Parquet sink."""
     run = Run(spark, "stream_games")
     sink = run.path("delivered")
-    wait(jobs.deliver_games_job(spark, _games_source(spark, root, max_bytes=max_bytes_per_trigger), sink, run.path("checkpoint")))
+    wait(jobs.deliver_games_job(spark, _games_source(spark, root, None, max_bytes_per_trigger), sink, run.path("checkpoint")))
     return spark.read.schema(schemas.GAMES).parquet(sink)
 
 
@@ -275,5 +263,5 @@ def docs_to_developer_tag_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def docs_to_word_totals(spark: SparkSession, root: str) -> DataFrame:
-    run = Run(spark, "docs_to_word_totals")
-    return document_word_counts(_ingest(spark, root, run).read())
+    """Word totals of every export line that parses, in one batch plan."""
+    return document_word_counts(accepted_documents(parse_game_docs(Catalog(spark, root).game_docs())))

@@ -168,3 +168,13 @@ def test_export_totals_follow_the_catalog_rules(spark, catalog):
     assert words == dict(_brute_docs_words(parsed))
     accepted = {r.line_id for r in runs.ingest_game_docs(spark, catalog).collect()}
     assert accepted == {d["line_id"] for d in parsed if d["reason"] is None}
+
+
+@pytest.mark.parametrize("body", [
+    # Made-up lines that hold more than one JSON object, or text after it.
+    '{"appid":1,"tags":["a"]} {"appid":2}', '{"appid":1} junk}', '{"appid":1},{"appid":2}', '{"appid":1},null', '{"appid":1},',
+])
+def test_a_line_holds_exactly_one_object(spark, body):
+    docs = spark.createDataFrame([(1, body)], "line_id long, body string")
+    row = parse_game_docs(docs).first()
+    assert (row.reason, row.game_id, row.tags) == ("unparsable", None, None)

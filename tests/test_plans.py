@@ -1,6 +1,7 @@
 """Physical plans: JVM-only, pruned scans, and one shuffle per count."""
 
-from tagtally.plans import reports
+from tagtally.plans import reports, stores
+from tagtally.sources.tables import Catalog
 from tests.conftest import catalog_dirs
 
 
@@ -46,8 +47,13 @@ def test_history_joins_batch_numbers_by_equality(spark):
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
 
 
-def test_store_upserts_join_null_safe_keys_by_equality(spark):
-    catalog = catalog_dirs()[0]
-    plan = plan_text(reports.upsert_developer_tag_totals(spark, catalog))
+def test_store_upserts_scan_the_catalog_once(spark):
+    tables = Catalog(spark, catalog_dirs()[0])
+    plan = plan_text(stores.upsert_publisher_tag_totals(tables.games(), tables.publisher_tag_store()))
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
-    assert "LeftAnti" in plan
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_latest_period_aggregates_by_hash(spark):
+    plan = plan_text(reports.latest_period_word_counts(spark, catalog_dirs()[0]))
+    assert "SortAggregate" not in plan
