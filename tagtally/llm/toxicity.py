@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,10 +44,6 @@ class SeverityModel:
         return [1 / (1 + np.exp(-np.clip(score - t, -30, 30))) for t in self.thresholds]
 
 
-def _marked(words: set[str], chosen: Iterable[str]) -> int:
-    return sum(any(f in chosen for f in features(word)) for word in words)
-
-
 def fit(texts: list[str], toxic: list[int], steps: int = 400) -> SeverityModel:
     """Fit on texts with a toxic label (0 or 1).
 
@@ -71,22 +66,23 @@ def fit(texts: list[str], toxic: list[int], steps: int = 400) -> SeverityModel:
             chosen[feature] = len(chosen)
     if not chosen:
         return SeverityModel({}, (30.0,) * (GRADES - 1))
-    marked = np.array([_marked(found, chosen) for found in words])
+    hits = {word: [f for f in features(word) if f in chosen] for word in set().union(*words)}
+    marked = np.array([sum(bool(hits[word]) for word in found) for found in words])
     grade = np.where(label, 1 + np.searchsorted(np.quantile(marked[label], [1 / 3, 2 / 3]), marked), 0)
 
-    x = np.zeros((len(words), len(chosen)), np.float32)
-    for row, found in enumerate(words):
-        for word in found:
-            for f in features(word):
-                if f in chosen:
-                    x[row, chosen[f]] = 1
+    # The sparse matrix of documents and features, as the places of its ones.
+    ones = [(row, chosen[f]) for row, found in enumerate(words)
+            for f in {f for word in found for f in hits[word]}]
+    row, column = np.array(sorted(ones)).T
     weights, thresholds = np.zeros(len(chosen)), np.array([1.0, 2.0, 3.0])
     over = grade[:, None] > np.arange(GRADES - 1)
     moments = np.zeros((2, len(chosen) + GRADES - 1))
     for step in range(1, steps + 1):
-        chance = 1 / (1 + np.exp(-np.clip((x @ weights)[:, None] - thresholds, -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[column], len(words))[:, None] - thresholds, -30, 30)))
         error = chance - over
-        slope = np.concatenate((x.T @ error.sum(1) / len(x) + 1e-4 * weights, -error.mean(0)))
+        slope = np.concatenate((
+            np.bincount(column, error.sum(1)[row], len(chosen)) / len(words) + 1e-4 * weights, -error.mean(0)
+        ))
         moments = np.array([0.9 * moments[0] + 0.1 * slope, 0.99 * moments[1] + 0.01 * slope**2])
         move = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         weights, thresholds = weights - move[: len(chosen)], np.maximum.accumulate(thresholds - move[len(chosen) :])
