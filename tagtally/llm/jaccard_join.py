@@ -28,7 +28,7 @@ from tagtally.llm.linking import connect
 
 # Share of shingles that two unrelated documents are taken to have in common
 # when the cost of an allocation is estimated.  It changes costs, not results.
-UNRELATED_SHARE = 0.1
+UNRELATED_SHARE = 0.01
 
 PART = pa.struct([("band", pa.int32()), ("spare", pa.int32()), ("blocks", pa.list_(pa.int64()))])
 SETS = pa.schema([
