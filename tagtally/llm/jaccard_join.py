@@ -7,8 +7,9 @@ differ in a bounded number of shingles, so with one segment more than that
 bound, at least one segment is the same in both sets (pigeonhole).  Spare
 segments raise the number that must agree, so each document may leave its most
 frequent segments out, such as those of a passage that very many documents
-quote.  Documents that share no indexed segment are never compared, and those
-that do are verified on their full texts.
+quote.  Documents that share no indexed segment are never compared.  Those that
+do are compared by a parity sketch first, which rules out most pairs that only
+share a passage, and are then verified on their full texts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.llm.common import broadcast_if_small, materialise, mixed, per_row, shingles, word_hashes
@@ -30,12 +31,16 @@ from tagtally.llm.linking import connect
 # when the cost of an allocation is estimated.  It changes costs, not results.
 UNRELATED_SHARE = 0.01
 
+# Longs in a parity sketch.
+SKETCH_WORDS = 8
+
 PART = pa.struct([("band", pa.int32()), ("spare", pa.int32()), ("blocks", pa.list_(pa.int64()))])
 SETS = pa.schema([
-    ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("parts", pa.list_(PART)),
+    ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
+    ("parity", pa.list_(pa.int64())), ("parts", pa.list_(PART)),
 ])
 SETS_DDL = (
-    "doc_id long, n_shingles long, set_key binary, parts array<struct<band: int, spare: int, blocks: array<long>>>"
+    "doc_id long, n_shingles long, set_key binary, parity array<long>, parts array<struct<band: int, spare: int, blocks: array<long>>>"
 )
 
 
@@ -109,6 +114,27 @@ def segment_signatures(found: np.ndarray, band: int, plan: Allocation) -> np.nda
     return whole.view(np.int64)
 
 
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """For each of the sketch's bits, whether an odd number of shingles falls on it.
+
+    Two sketches differ in no more bits than their sets have shingles that the
+    other lacks, since shingles of both sets cancel out.
+    """
+    places = (found % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * SKETCH_WORDS) & 1).view(np.int64)
+
+
+def may_be_similar(rule: Similarity):
+    """A condition on two sketches (n_shingles, parity) that similar sets always meet."""
+
+    def compatible(left: Column, right: Column) -> Column:
+        differ = sum(F.bit_count(left["parity"][k].bitwiseXOR(right["parity"][k])) for k in range(SKETCH_WORDS))
+        shingles_of_both = left["n_shingles"] + right["n_shingles"]
+        return differ * (100 + rule.percent) <= shingles_of_both * (100 - rule.percent)
+
+    return compatible
+
+
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles."""
     return np.unique(shingles(word_hashes((text or "").encode().lower()), width))
@@ -138,7 +164,7 @@ def document_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
                     if smaller >= 0 and (plan := allocate(bounds[smaller + 1] - 1, rule.percent, documents)):
                         blocks = segment_signatures(found, smaller, plan)
                         parts.append({"band": smaller, "spare": plan.spare, "blocks": blocks})
-            return [(doc_id, len(found), key, parts)]
+            return [(doc_id, len(found), key, parity_sketch(found), parts)]
 
         yield from per_row(SETS, one, flush=500)(batches)
 
@@ -205,7 +231,10 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     )
     frequent = F.row_number().over(Window.partitionBy("id", "band").orderBy(F.desc("n"), "block"))
     members = shared.withColumn("rank", frequent).where("rank > spare").select("block", "id", F.lit(0).alias("code"))
-    groups = connect(materialise(members, "blocks"), verified(docs, rule))
+    sketches = filled.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "parity").alias("sketch")).distinct()
+    groups = connect(
+        materialise(members, "blocks"), verified(docs, rule), sketches=sketches, compatible=may_be_similar(rule)
+    )
     # A document of several rows with different texts belongs to the groups of all its texts.
     named = copies.toDF("doc_id", "first_id").join(groups.toDF("first_id", "component_id"), "first_id", "left")
     named = named.select("doc_id", F.coalesce("component_id", "first_id").alias("component_id"))

@@ -48,13 +48,19 @@ def always(left: Column, right: Column) -> Column:
 
 
 def connect(
-    members: DataFrame, similar: Callable[[DataFrame], DataFrame], near: Callable[[Column, Column], Column] = always
+    members: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    near: Callable[[Column, Column], Column] = always,
+    sketches: DataFrame | None = None,
+    compatible: Callable[[Column, Column], Column] = always,
 ) -> DataFrame:
     """Groups of similar items: rows (id, component) for every item that has a partner.
 
     members: written table of (block, id, code), holding only blocks of two or more items.
     similar: keeps, of candidate pairs (a, b) with a < b, those that are similar.
     near: a cheap condition on two items' codes that similar ones always meet.
+    sketches: a table of (id, sketch) with more detail than a code, which only items of split blocks need.
+    compatible: a condition on two items' sketches that similar ones always meet.
     """
     hubs = members.groupBy("block").agg(F.min(F.struct("id", "code")).alias("hub"))
     stars = members.join(hubs, "block").where(F.col("hub.id") < F.col("id")).where(near(F.col("hub.code"), F.col("code")))
@@ -66,9 +72,13 @@ def connect(
     grouped = members.join(found, "id", "left").select("block", "id", "code", F.coalesce("component", "id").alias("component"))
     split = grouped.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_blocks = materialise(grouped.join(split.select("block"), "block", "left_semi"), "open-blocks")
-    left = open_blocks.select("block", F.col("id").alias("a"), F.col("component").alias("ga"), F.col("code").alias("ca"))
-    right = open_blocks.select("block", F.col("id").alias("b"), F.col("component").alias("gb"), F.col("code").alias("cb"))
-    rest = left.join(right, "block").where("a < b and ga <> gb").where(near(F.col("ca"), F.col("cb"))).select("a", "b").distinct()
+    detailed = open_blocks.withColumn("sketch", F.lit(None)) if sketches is None else open_blocks.join(sketches, "id")
+    left, right = (
+        detailed.select("block", F.col("id").alias(x), F.col("component").alias("g" + x), F.col("code").alias("c" + x), F.col("sketch").alias("s" + x))
+        for x in "ab"
+    )
+    rest = left.join(right, "block").where("a < b and ga <> gb").where(near(F.col("ca"), F.col("cb")))
+    rest = rest.where(compatible(F.col("sa"), F.col("sb"))).select("a", "b").distinct()
     rest = materialise(rest.join(stars, ["a", "b"], "left_anti"), "candidates")
     if rest.isEmpty():
         return found
