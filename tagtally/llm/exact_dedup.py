@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.common import materialise, per_row
 
-# Digests per index bucket, on average; a bucket is built and read in one task.
+# Distinct digests per bucket, on average; a bucket's index is built, and its digests looked up, in one task.
 BUCKET_SLOTS = 20_000
 # Digests that share one displacement seed, on average.
 SEED_LOAD = 4
@@ -93,6 +93,14 @@ def _build(part: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def bucket_count(digests: DataFrame) -> int:
+    """How many buckets hold BUCKET_SLOTS distinct digests each, about.
+
+    All distinct digests are looked up, so all count, not only those that repeat.
+    """
+    return digests.select(F.approx_count_distinct("digest")).first()[0] // BUCKET_SLOTS + 1
+
+
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
 
@@ -143,7 +151,7 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     digests = materialise(text_digests(docs), "digests")
     repeated = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("size"))
     history = materialise(repeated.where("size > 1 and keep_id is not null"), "history")
-    buckets = history.count() // BUCKET_SLOTS + 1
+    buckets = bucket_count(digests)
     found = materialise(look_up(digests, build_index(history, buckets), buckets), "found")
     members = digests.join(found.where("keep_id is not null"), "digest")
     nonmembers = digests.join(found.where("keep_id is null").select("digest"), "digest")
