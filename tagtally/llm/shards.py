@@ -15,8 +15,10 @@ from pyspark.sql.window import Window
 
 from tagtally.llm.common import materialise
 
-# The order of the groups is summed up in this many equal ranges of the hash.
+# The order of the groups is summed up in two to this power equal ranges of the hash.
 RANGE_BITS = 14
+# A range in which a cut may fall is cut into this many equal parts, again as a power of two.
+FINER_BITS = 10
 # Documents are numbered within slices of about this many rows.
 SLICE_ROWS = 100_000
 
@@ -47,47 +49,76 @@ def least_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
+def lower_bound(units: np.ndarray, floor: int, shards: int) -> tuple[int, list[int]]:
+    """A capacity that no filling can do without, and the ranges that its cuts would split.
+
+    units: columns start, width, size and number of groups of each range, in order.
+    The filling may cut a range of several groups anywhere, so it gets at least
+    as far as one that keeps groups whole.
+    """
+    ends = np.cumsum(units[:, 2])
+    total, several = int(ends[-1]), units[:, 3] > 1
+
+    def split(capacity: int) -> list[int] | None:
+        filled, found = 0, []
+        for _ in range(shards):
+            filled += capacity
+            if filled >= total:
+                return found
+            at = int(np.searchsorted(ends, filled, side="right"))
+            start = int(ends[at - 1]) if at else 0
+            if several[at] and filled > start:
+                found.append(at)
+            else:
+                filled = start
+        return None
+
+    low, high = floor, total
+    while low < high:
+        middle = (low + high) // 2
+        if split(middle) is None:
+            low = middle + 1
+        else:
+            high = middle
+    return low, split(low) or []
+
+
+def range_totals(groups: DataFrame, ranges: list[tuple[int, int]], bits: int) -> np.ndarray:
+    """Start, width, size and number of groups of the filled parts of hash ranges.
+
+    ranges: start and width of each range, the width in bits.  Each is cut into 2**bits parts.
+    """
+    part = F.lit(None).cast("struct<start: long, width: int>")
+    for start, width in ranges:
+        left = max(0, width - bits)
+        inside = F.col("group").between(start, start + (1 << width) - 1)
+        part = F.when(inside, F.struct(F.col("group").bitwiseAND(F.lit(-1 << left)).alias("start"), F.lit(left).alias("width"))).otherwise(part)
+    parts = groups.select(part.alias("part"), "size").where("part is not null")
+    rows = parts.groupBy("part.start", "part.width").agg(F.sum("size"), F.count("*")).collect()
+    return np.array([tuple(row) for row in rows], np.int64).reshape(-1, 4)
+
+
 def find_cuts(groups: DataFrame, shards: int) -> list[int]:
     """Hash values at which each shard after the first begins.
 
-    groups: written table (group long, size long).  The driver sees the totals
-    of a fixed number of hash ranges first.  They bound the capacity from both
-    sides, and so the ranges in which each cut can fall; only the groups of
-    those ranges are read singly, and the search over them is exact.
+    groups: written table (group long, size long).  The driver sees totals of
+    hash ranges only.  Those in which a cut may fall are cut finer until whole
+    ranges fill the shards as well as single groups could, which is exact.
     """
-    code = F.shiftright("group", 64 - RANGE_BITS).cast("int")
-    ranges = groups.groupBy(code.alias("code")).agg(F.sum("size").alias("size"), F.max("size").alias("most"))
-    rows = sorted(tuple(row) for row in ranges.collect())
-    if not rows:
+    units = range_totals(groups, [(-(2**63), 64)], RANGE_BITS)
+    if not len(units):
         return []
-    codes, sizes = (np.array([row[k] for row in rows], np.int64) for k in (0, 1))
-    ends, most = np.cumsum(sizes), max(row[2] for row in rows)
-    coarse, total = least_capacity(sizes, shards), int(ends[-1])
-    floor = max(most, -(-total // shards))
-    open_codes: set[int] = set()
-    low = high = 0
-    for _ in range(shards):
-        first = int(np.searchsorted(ends, low + floor, side="right"))
-        last = min(int(np.searchsorted(ends, high + coarse, side="right")), len(codes) - 1)
-        open_codes.update(codes[first : last + 1].tolist())
-        low = int(ends[first - 1]) if first else 0
-        high = min(high + coarse, total)
-    # Contiguous ranges of hash codes, as few conditions as possible.
-    spans, chosen = [], sorted(open_codes)
-    for value in chosen:
-        if spans and value == spans[-1][1] + 1:
-            spans[-1][1] = value
-        else:
-            spans.append([value, value])
-    wanted = F.lit(False)
-    for start, stop in spans:
-        wanted = wanted | code.between(start, stop)
-    single = [(row.group, row.size) for row in groups.where(wanted).select("group", F.col("size").alias("size")).toLocalIterator()]
-    whole = [(int(c) << (64 - RANGE_BITS), int(s)) for c, s in zip(codes, sizes, strict=True) if int(c) not in open_codes]
-    units = sorted(single + whole)
-    capacity = least_capacity(np.array([size for _, size in units], np.int64), shards)
-    cuts = greedy_cuts(np.cumsum([size for _, size in units]), capacity, shards)
-    return [units[at][0] for at in cuts[:-1] if at < len(units)]
+    most = groups.agg(F.max("size")).first()[0]
+    floor = max(most, -(-int(units[:, 2].sum()) // shards))
+    while True:
+        units = units[np.argsort(units[:, 0])]
+        capacity, split = lower_bound(units, floor, shards)
+        if least_capacity(units[:, 2], shards) == capacity:
+            break
+        finer = range_totals(groups, [(int(start), int(width)) for start, width in units[split, :2]], FINER_BITS)
+        units = np.concatenate((np.delete(units, split, axis=0), finer))
+    cuts = greedy_cuts(np.cumsum(units[:, 2]), capacity, shards)
+    return [int(units[at, 0]) for at in cuts[:-1] if at < len(units)]
 
 
 def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
