@@ -23,8 +23,7 @@ FIXED_RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-# A rule needs this share of the labelled addresses, and this many of them.
-MIN_SUPPORT = 0.001
+# A rule needs this many unwanted addresses, however many are labelled.
 MIN_ROWS = 20
 MIN_CONFIDENCE = 0.5
 UNWANTED = "label:unwanted"
@@ -62,17 +61,18 @@ def tokens(host: Column, path: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(hosts, paths)), lambda t: ~t.isin("host:", "path:"))
 
 
-def mine_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, rows: int = MIN_ROWS, confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules (antecedent, confidence) from addresses with a boolean column ``unwanted``.
 
-    support is a share of the labelled addresses, so the number of rules does
-    not grow with them.
+    rows is a number of addresses, not a share, so a host's rule does not
+    depend on how many addresses of other hosts are labelled.
     """
     parts = with_parts(labelled.where("unwanted is not null"))
     label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
     baskets = parts.select(F.concat(tokens(F.col("host"), F.col("path")), label).alias("items"))
     baskets = materialise(baskets, "url-baskets")
-    support = min(1.0, max(support, MIN_ROWS / max(1, baskets.count())))
+    # The miner rounds support times count up; half a row less keeps a rounding error from asking for one more.
+    support = min(1.0, (rows - 0.5) / max(1, baskets.count()))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     return model.associationRules.where(F.array_contains("consequent", UNWANTED)).select("antecedent", "confidence")
 
