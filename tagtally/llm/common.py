@@ -38,6 +38,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def join_by_key(rows: DataFrame, table: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Inner join of rows with a written table that has one row for each key.
+
+    count: the table's column that tells how many of the rows have the key.  Keys
+    with over a thousandth of all rows, at most a thousand, are broadcast, so
+    that no task gets all rows of such a key.  The others are shuffled.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    frequent = F.broadcast(table.where(F.col(count) > total / 1000))
+    rest = rows.join(frequent.select(*keys), keys, "left_anti").join(table, keys)
+    return rows.join(frequent, keys).unionByName(rest)
+
+
 def rows_out(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
     """A record batch of the given schema from row tuples."""
     columns = zip(*rows, strict=True) if rows else [[] for _ in schema]

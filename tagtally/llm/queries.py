@@ -20,6 +20,7 @@ from tagtally.llm import (
     personal_data,
     pieces,
     shards,
+    simhash_trie,
     toxicity,
     url_rules,
 )
@@ -83,6 +84,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.deduplicate(table(spark, folder, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in four bits or fewer."""
+    return simhash_trie.near_duplicates(table(spark, folder, "documents"))
+
+
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Digests of what formatted conversations hold, read back from the format itself.
 
