@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.common import broadcast_if_small, join_by_key, materialise, rows_out
 
-# Turns under a component that one task finishes, and under a pack of components.
+# Turns under a component that one task finishes, and nodes of a pack of such components.
 COMPONENT_TURNS = 1_000
-PACK_TURNS = 50_000
+PACK_NODES = 5_000
 
 # Three sums identify a sequence of turns.
 SUMS = ["s0", "s1", "s2"]
@@ -126,7 +126,7 @@ def subtree_totals(nodes: DataFrame, places: DataFrame, component_turns: int = C
     root = nodes.where("depth = 0").select("conv_id").first()
     if root is None:
         return nodes.select(*NODE, *TOTALS)
-    open_nodes = nodes.select("*", F.lit(root[0]).alias("top"), F.lit(0).cast("long").alias("top_depth"))
+    open_nodes = materialise(nodes.select("*", F.lit(root[0]).alias("top"), F.lit(0).cast("long").alias("top_depth")), "open-nodes")
     added, small = [], []
     part = ["top", "top_depth"]
     while True:
@@ -171,7 +171,7 @@ def subtree_totals(nodes: DataFrame, places: DataFrame, component_turns: int = C
     finished = small[0]
     for more in small[1:]:
         finished = finished.unionByName(more)
-    packs = nodes.count() // PACK_TURNS + 1
+    packs = nodes.count() // PACK_NODES + 1
     pack = F.pmod(F.xxhash64(*part), F.lit(packs)).alias("pack")
     sums = finished.select(pack, *NODE, "parent", *part, *TOTALS).groupBy("pack").applyInPandas(finish, "conv_id long, depth long, leaves long, saved long")
     for more in added:
