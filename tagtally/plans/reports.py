@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators import catalog, history, pairs, rankings, sketches, words
+from tagtally.operators import catalog, current, history, pairs, rankings, sketches, trends, words
 from tagtally.plans import stores
 from tagtally.session import new_run_dir
 from tagtally.sources.tables import Catalog
@@ -34,6 +34,17 @@ def latest_game_versions(spark: SparkSession, root: str) -> DataFrame:
     return catalog.latest_versions(_games(spark, root))
 
 
+def current_catalog_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(kind, name, tag, games): games that, as they now stand, have each developer or publisher pair."""
+    return current.current_counts(_games(spark, root))
+
+
+def trending_tags(spark: SparkSession, root: str) -> DataFrame:
+    """(hour, rank, tag, count, rise): each hour's ten tags whose use rose most against the hour before."""
+    counts = trends.hourly_tags(_games(spark, root)).groupBy("hour", "tag").agg(F.count("*").alias("count"))
+    return trends.rising_tags(counts)
+
+
 def filter_blank_developer(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows without a blank developer, all columns unchanged."""
     return pairs.drop_blank_developer(_games(spark, root))

@@ -61,3 +61,23 @@ TYPED_DOCS = T.StructType(
         T.StructField("tags", STRINGS),
     ]
 )
+
+# Typed documents of an export in JSON Lines, which has no line ids.
+EXPORTED_GAMES = T.StructType(
+    [
+        T.StructField("game_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("developer", STRINGS),
+        T.StructField("publisher", STRINGS),
+        T.StructField("tags", STRINGS),
+        T.StructField("release_date", T.StringType()),
+        T.StructField("price", T.DoubleType()),
+    ]
+)
+
+REJECTED_LINES = T.StructType(
+    [
+        T.StructField("body", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)

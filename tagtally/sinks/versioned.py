@@ -199,15 +199,19 @@ class ChangelogTable:
     snapshot, which bounds the changes a reader has to merge.  Keys match
     null-safely; stored rows of keys never changed (duplicates included) stay
     as they are.
+
+    live: an SQL condition on a key's newest row; a key that fails it is gone
+    from the store, and from its files at the next compaction.
     """
 
     EPOCH = "_epoch"
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                 seed: DataFrame | None = None, compact_every: int = COMPACT_EVERY):
+                 seed: DataFrame | None = None, compact_every: int = COMPACT_EVERY, live: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.live = live
         self.keys = keys
         self.compact_every = compact_every
         self.snapshots = SnapshotTable(spark, f"{self.path}/compacted", schema, seed)
@@ -224,7 +228,15 @@ class ChangelogTable:
         """
         return self._state(below, below)
 
+    def next_epoch(self) -> int:
+        """The first micro-batch id that no earlier run has written."""
+        return max([-1, *self.changes.epochs(), *(v - 1 for v in self.snapshots.versions())]) + 1
+
     def _state(self, below: int | None, newest_snapshot: int | None) -> DataFrame:
+        merged = self._merged(below, newest_snapshot)
+        return merged.where(self.live) if self.live else merged
+
+    def _merged(self, below: int | None, newest_snapshot: int | None) -> DataFrame:
         from pyspark.sql import functions as F
 
         from tagtally.sinks.keyed import latest_row_per_key, upsert

@@ -44,7 +44,7 @@ from tagtally.plans.documents import accepted_documents, quarantined_lines, spli
 from tagtally.sinks.keyed import add_counts, null_safe_semi_join, upsert
 from tagtally.sinks.versioned import COMPACT_EVERY, ChangelogTable, EpochLog, SnapshotTable, partition_values
 from tagtally.sources.tables import path_exists
-from tagtally.streaming.readers import read_game_docs_stream, read_games_stream
+from tagtally.streaming.readers import read_game_docs_stream, read_games_stream, read_json_lines_stream
 from tagtally import schemas
 
 # Drain everything available, then stop: finite runs, backfills and tests.
@@ -121,6 +121,9 @@ class Source:
     def game_docs(self, spark: SparkSession) -> DataFrame:
         return read_game_docs_stream(spark, self.path, self.max_files_per_trigger, self.max_bytes_per_trigger)
 
+    def json_lines(self, spark: SparkSession) -> DataFrame:
+        return read_json_lines_stream(spark, self.path, self.max_files_per_trigger, self.max_bytes_per_trigger)
+
 
 def wait(queries: list[StreamingQuery]) -> None:
     """Block until every query has terminated; re-raises a query's failure."""
@@ -131,7 +134,7 @@ def wait(queries: list[StreamingQuery]) -> None:
 Store = SnapshotTable | ChangelogTable
 
 
-def _start(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
+def start_query(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
            trigger: dict, *outputs: Store | EpochLog) -> StreamingQuery:
     """Start a query whose sink writes ``outputs``, versioned by the checkpoint's micro-batch ids.
 
@@ -151,11 +154,15 @@ def show_first_of_batches(counts: DataFrame, keys: list[str], rows: int) -> Data
     """Print each batch's first ``rows`` counts in key order, for every batch; returns what it printed.
 
     counts: one row for each (batch_id, *keys).  What is printed grows with the
-    batches of a trigger, not with its rows.
+    batches of a trigger, not with its rows, and is fetched a part at a time.
     """
     kept = preview_per_batch(counts, keys, rows).persist()
-    order = [F.col(key).asc_nulls_first() for key in ["batch_id", *keys]]
-    kept.orderBy(*order).show(max(1, kept.count()), truncate=False)
+    columns = ["batch_id", *keys, "count"]
+    order = [F.col(key).asc_nulls_first() for key in columns[:-1]]
+    line = F.concat_ws("|", F.lit(""), *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns], F.lit(""))
+    print("|" + "|".join(columns) + "|")
+    for row in kept.orderBy(*order).select(line.alias("line")).toLocalIterator(prefetchPartitions=True):
+        print(row.line)
     return kept
 
 
@@ -197,7 +204,7 @@ def running_totals(rows: DataFrame, keys: list[str], store: Store, checkpoint: s
                    trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Stateful count of ``rows`` by ``keys``, upserted into ``store`` after each trigger."""
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, "update", upsert_sink(store, keys), checkpoint, trigger, store)
+    return start_query(counts, "update", upsert_sink(store, keys), checkpoint, trigger, store)
 
 
 def latest_period_changes(old: DataFrame, counts: DataFrame) -> DataFrame:
@@ -254,7 +261,7 @@ def latest_period_job(spark: SparkSession, source: Source, store: Store, checkpo
         finally:
             counts.unpersist()
 
-    return [_start(words, "append", write, checkpoint, trigger, store)]
+    return [start_query(words, "append", write, checkpoint, trigger, store)]
 
 
 def tag_counts_job(spark: SparkSession, source: Source, totals: Store, period: Store,
@@ -297,7 +304,7 @@ def preview_job(spark: SparkSession, source: Source, log: EpochLog, checkpoint:
         finally:
             kept.unpersist()
 
-    return [_start(words, "append", write, checkpoint, trigger, log)]
+    return [start_query(words, "append", write, checkpoint, trigger, log)]
 
 
 def fan_out_job(spark: SparkSession, source: Source, per_batch: Store, totals: Store,
@@ -322,7 +329,7 @@ def fan_out_job(spark: SparkSession, source: Source, per_batch: Store, totals: S
         finally:
             counts.unpersist()
 
-    return [_start(words, "append", write, checkpoint, trigger, per_batch, totals)]
+    return [start_query(words, "append", write, checkpoint, trigger, per_batch, totals)]
 
 
 def trigger_word_counts_job(spark: SparkSession, source: Source, log: EpochLog, checkpoint: str,
@@ -334,7 +341,7 @@ def trigger_word_counts_job(spark: SparkSession, source: Source, log: EpochLog,
         counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         log.write(counts.select(F.lit(epoch).cast("bigint").alias("trigger_id"), "word", "count"), epoch)
 
-    return [_start(words, "append", write, checkpoint, trigger, log)]
+    return [start_query(words, "append", write, checkpoint, trigger, log)]
 
 
 def batch_sizes_job(spark: SparkSession, source: Source, store: Store, checkpoint: str,
@@ -345,7 +352,7 @@ def batch_sizes_job(spark: SparkSession, source: Source, store: Store, checkpoin
     sizes = lines.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("documents"), F.sum(pieces).cast("bigint").alias("words")
     )
-    return [_start(sizes, "update", upsert_sink(store, ["batch_id"]), checkpoint, trigger, store)]
+    return [start_query(sizes, "update", upsert_sink(store, ["batch_id"]), checkpoint, trigger, store)]
 
 
 # --------------------------------------------------------------------------- pair jobs
@@ -371,7 +378,7 @@ def pair_side_outputs(spark: SparkSession, marked: DataFrame, entity: str, quara
             if both:
                 batch.unpersist()
 
-    return _start(marked, "append", write, checkpoint, trigger, *([quarantine] if quarantine else []))
+    return start_query(marked, "append", write, checkpoint, trigger, *([quarantine] if quarantine else []))
 
 
 def pair_counts_job(spark: SparkSession, source: Source, entity: str, store: Store,
@@ -415,7 +422,7 @@ def publisher_profiles_job(spark: SparkSession, source: Source, totals: Store,
         finally:
             updated.unpersist()
 
-    return [_start(counts, "update", write, checkpoint, trigger, totals, profiles)]
+    return [start_query(counts, "update", write, checkpoint, trigger, totals, profiles)]
 
 
 # Stands for "before every batch" when previous totals seed a snapshot run.
@@ -503,7 +510,7 @@ def pair_history_job(spark: SparkSession, source: Source, entity: str, history_d
         finally:
             batch.unpersist()
 
-    return [_start(marked, "append", write, checkpoint, trigger, totals, deltas)]
+    return [start_query(marked, "append", write, checkpoint, trigger, totals, deltas)]
 
 
 def read_history(spark: SparkSession, history_dir: str, entity: str) -> DataFrame:
@@ -557,7 +564,7 @@ def ingest_game_docs_job(spark: SparkSession, source: Source, accepted: EpochLog
         finally:
             batch.unpersist()
 
-    return [_start(parsed, "append", write, checkpoint, trigger, accepted, quarantine)]
+    return [start_query(parsed, "append", write, checkpoint, trigger, accepted, quarantine)]
 
 
 def typed_docs_log(spark: SparkSession, path: str) -> EpochLog:

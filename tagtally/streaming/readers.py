@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally import schemas
+from tagtally.sources.json_lines import LINES, with_origin
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -55,3 +56,14 @@ def read_game_docs_stream(
     """Raw JSON export lines as a stream with their fixed schema."""
     reader = _reader(spark, schemas.GAME_DOCS, max_files_per_trigger, max_bytes_per_trigger)
     return reader.parquet(stream_path(spark, source))
+
+
+def read_json_lines_stream(
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
+    """The lines of JSON Lines files as a stream, with the place each came from."""
+    reader = _reader(spark, LINES, max_files_per_trigger, max_bytes_per_trigger)
+    return with_origin(reader.text(stream_path(spark, source)))

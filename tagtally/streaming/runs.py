@@ -10,8 +10,12 @@ equal the batch reports.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtally import schemas
 from tagtally.plans import stores
@@ -20,7 +24,7 @@ from tagtally.session import new_run_dir
 from tagtally.sinks.versioned import COMPACT_EVERY, ChangelogTable, EpochLog, SnapshotTable
 from tagtally.sources.game_docs import parse_game_docs
 from tagtally.sources.tables import Catalog
-from tagtally.streaming import jobs
+from tagtally.streaming import catalog_jobs, jobs
 from tagtally.streaming.jobs import AVAILABLE_NOW, Source, wait
 
 
@@ -57,6 +61,22 @@ def _docs_source(spark: SparkSession, root: str, max_files: int = MAX_FILES_PER_
     return Source(Catalog(spark, root).path("game_docs"), max_files)
 
 
+def run_with_restarts(start: Callable[[dict], list[StreamingQuery]], restarts: int = 1) -> None:
+    """Run a job to the end of its input, stopped after its next trigger and started again ``restarts`` times.
+
+    start: starts the job's queries with a trigger, always on the same
+    checkpoints.  A query may be stopped in the middle of a micro-batch.
+    """
+    for _ in range(restarts):
+        for query in start({"processingTime": "0 seconds"}):
+            while query.isActive and not (query.lastProgress and query.lastProgress["numInputRows"]):
+                if query.status["message"].startswith("Waiting for data") and not query.status["isDataAvailable"]:
+                    break
+                time.sleep(0.05)
+            query.stop()
+    wait(start(AVAILABLE_NOW))
+
+
 # --------------------------------------------------------------------------- words
 
 
@@ -69,14 +89,14 @@ def stream_word_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_counts_restart(spark: SparkSession, root: str) -> DataFrame:
-    """Word totals after a run that is stopped and restarted from its checkpoint.
+    """Word totals after a run that is stopped with input left and restarted, twice.
 
-    The second start finds no new input; the totals must be unchanged.
+    Each trigger takes one file, so a catalog of several files is cut anywhere.
     """
     run = Run(spark, "tag_counts_restart")
     store = run.changelog("totals", stores.WORD_COUNTS, ["word"])
-    for _ in range(2):
-        wait(jobs.word_totals_job(spark, _games_source(spark, root), store, run.path("checkpoint")))
+    source = _games_source(spark, root, max_files=1)
+    run_with_restarts(lambda trigger: jobs.word_totals_job(spark, source, store, run.path("checkpoint"), trigger), 2)
     return store.read()
 
 
@@ -156,17 +176,13 @@ def tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pair_totals(spark: SparkSession, root: str, entity: str, name: str, seed: DataFrame | None = None,
-                 preview_rows: int = 0, restarts: int = 0) -> DataFrame:
+                 preview_rows: int = 0) -> DataFrame:
     run = Run(spark, name)
     store = run.changelog("totals", stores.pair_counts_schema(entity), [entity, "tag"], seed)
     quarantine = run.log("quarantine", jobs.REJECTED)
-    for _ in range(1 + restarts):
-        wait(
-            jobs.pair_counts_job(
-                spark, _games_source(spark, root), entity, store, quarantine, run.path("checkpoints"),
-                AVAILABLE_NOW, preview_rows,
-            )
-        )
+    wait(jobs.pair_counts_job(
+        spark, _games_source(spark, root), entity, store, quarantine, run.path("checkpoints"), AVAILABLE_NOW, preview_rows
+    ))
     return store.read()
 
 
@@ -179,8 +195,15 @@ def stream_publisher_tag_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_checkpoint_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Publisher totals of a run stopped and started again on the same checkpoint."""
-    return _pair_totals(spark, root, "publisher", "stream_checkpoint_resume", restarts=1)
+    """Publisher totals of a run stopped with input left, then started again on the same checkpoint."""
+    run = Run(spark, "stream_checkpoint_resume")
+    store = run.changelog("totals", stores.pair_counts_schema("publisher"), ["publisher", "tag"])
+    quarantine = run.log("quarantine", jobs.REJECTED)
+    source = _games_source(spark, root, max_files=1)
+    run_with_restarts(lambda trigger: jobs.pair_counts_job(
+        spark, source, "publisher", store, quarantine, run.path("checkpoints"), trigger, preview_rows=0
+    ))
+    return store.read()
 
 
 def developer_tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -199,6 +222,35 @@ def publisher_tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return _pair_totals(spark, root, "publisher", "publisher_tag_counts_job", seed, preview_rows=50)
 
 
+def current_catalog_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """(kind, name, tag, games) of the games as they now stand, kept by the streamed catalog's revisions."""
+    run = Run(spark, "current_catalog_counts_job")
+    counts = catalog_jobs.pair_games_table(spark, run.path("counts"))
+    wait(catalog_jobs.current_counts_job(
+        spark, _games_source(spark, root), counts, catalog_jobs.versions_table(spark, run.path("versions")),
+        run.log("quarantine", jobs.REJECTED), run.path("checkpoints"),
+    ))
+    return counts.read()
+
+
+def stream_trending_tags(spark: SparkSession, root: str) -> DataFrame:
+    """(hour, rank, tag, count, rise): the tags that rose most in each hour of the streamed catalog."""
+    run = Run(spark, "stream_trending_tags")
+    rankings = run.changelog("rankings", catalog_jobs.RANKINGS, ["hour"])
+    counts = run.changelog("counts", catalog_jobs.HOURLY, ["hour", "tag"])
+    wait(catalog_jobs.trending_tags_job(spark, _games_source(spark, root), counts, rankings, run.path("checkpoint")))
+    return catalog_jobs.read_rankings(rankings)
+
+
+def load_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed games of a folder of JSON Lines files, read as a stream that is stopped once with files left."""
+    run = Run(spark, "load_export")
+    games, quarantine = run.log("games", schemas.EXPORTED_GAMES), run.log("quarantine", schemas.REJECTED_LINES)
+    source = Source(folder, MAX_FILES_PER_TRIGGER)
+    run_with_restarts(lambda trigger: catalog_jobs.export_job(spark, source, games, quarantine, run.path("checkpoint"), trigger))
+    return games.read()
+
+
 def stream_publisher_tag_profiles(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_publisher_tag_profiles")
     totals = run.changelog("totals", stores.pair_counts_schema("publisher"), ["publisher", "tag"])

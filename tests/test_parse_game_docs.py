@@ -173,6 +173,7 @@ def test_export_totals_follow_the_catalog_rules(spark, catalog):
 @pytest.mark.parametrize("body", [
     # Made-up lines that hold more than one JSON object, or text after it.
     '{"appid":1,"tags":["a"]} {"appid":2}', '{"appid":1} junk}', '{"appid":1},{"appid":2}', '{"appid":1},null', '{"appid":1},',
+    '{"appid":1,"tags":["a"]}],[{"appid":2}', '{"appid":1}] {"appid":2}', '{"appid":1},"body":{"appid":2}', '{"appid":1} ] , {"a":[{}]}',
 ])
 def test_a_line_holds_exactly_one_object(spark, body):
     docs = spark.createDataFrame([(1, body)], "line_id long, body string")
