@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators import catalog, current, history, pairs, rankings, sketches, trends, words
+from tagtally.operators import catalog, current, history, market, pairs, rankings, sketches, trends, words
 from tagtally.plans import stores
 from tagtally.session import new_run_dir
 from tagtally.sources.tables import Catalog
@@ -243,3 +243,35 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_lines(Catalog(spark, root).game_docs(), carry=("source_file",))
     failed = parsed.where(F.col("reason").isNotNull())
     return failed.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def suggest_game_tags(spark: SparkSession, root: str) -> DataFrame:
+    """(game_id, rank, tag, score, because): three tags that each game most likely lacks."""
+    return market.suggested_tags(_games(spark, root))
+
+
+def tag_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """(game_id, changed_at, tag, change): every tag that a revision added or removed."""
+    return market.tag_changes(_games(spark, root))
+
+
+def tag_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """(tag, release_year, games, share, publishers, median_price) of the current catalog."""
+    return market.tag_market(_games(spark, root))
+
+
+def audit_result_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The stores of running totals against a recount: missing, orphaned, equal or differing keys."""
+    cat, no_name = Catalog(spark, root), F.lit(None).cast("string").alias("name")
+    developer = F.col("publisher").alias("name")
+    checks = {
+        "word": (cat.word_totals_store().select(no_name, F.col("word").alias("tag"), "count", "updated_at"),
+                 word_totals(spark, root).select(no_name, F.col("word").alias("tag"), "count")),
+        "publisher": (cat.publisher_tag_store().withColumnRenamed("publisher", "name"),
+                      publisher_tag_totals(spark, root).withColumnRenamed("publisher", "name")),
+        # The developer store keeps its names in a column called publisher.
+        "developer": (cat.developer_tag_store().select(developer, "tag", "count", "updated_at"),
+                      developer_tag_totals(spark, root).withColumnRenamed("developer", "name")),
+    }
+    found = [stores.audit_store(*sides).select(F.lit(store).alias("store"), "*") for store, sides in checks.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])

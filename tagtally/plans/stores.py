@@ -78,3 +78,28 @@ def rewrite_store(spark: SparkSession, result: DataFrame, store_dir: str, schema
     version = (table.latest_version() or 0) + 1
     table.publish(result, version)
     return table.read()
+
+
+WRAPPED = 2**32
+
+
+def audit_store(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """(name, tag, stored_rows, stored, counted, finding): a store of totals against a recount, key by key.
+
+    stored: (name, tag, count, updated_at), any number of rows per key; the
+    newest counts, ties to the larger, and a negative one has wrapped at 32
+    bits.  counted: (name, tag, count), one row per key.  Null names and tags
+    are keys, so both sides are grouped together instead of joined.
+    """
+    newest = F.max(F.struct("updated_at", "count"))["count"].cast("long")
+    held = stored.select("name", "tag", "count", "updated_at").groupBy("name", "tag").agg(
+        F.count("*").alias("stored_rows"), newest.alias("stored"), F.lit(None).cast("long").alias("counted"))
+    held = held.withColumn("stored", F.when(F.col("stored") < 0, F.col("stored") + WRAPPED).otherwise(F.col("stored")))
+    fresh = counted.select("name", "tag", F.lit(0).cast("long").alias("stored_rows"), F.lit(None).cast("long").alias("stored"), F.col("count").alias("counted"))
+    both = held.unionByName(fresh).groupBy("name", "tag").agg(
+        F.sum("stored_rows").alias("stored_rows"), F.max("stored").alias("stored"), F.max("counted").alias("counted"))
+    finding = (
+        F.when(F.col("stored").isNull(), "missing").when(F.col("counted").isNull(), "orphan")
+        .when(F.col("stored") == F.col("counted"), "equal").otherwise("differs")
+    )
+    return both.withColumn("finding", finding)
