@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators import catalog, current, history, market, pairs, rankings, sketches, trends, words
+from tagtally.operators import catalog, current, history, market, pairs, rankings, sketches, spellings, tag_sets, trends, words
 from tagtally.plans import stores
 from tagtally.session import new_run_dir
 from tagtally.sources.tables import Catalog
@@ -275,3 +275,23 @@ def audit_result_stores(spark: SparkSession, root: str) -> DataFrame:
     }
     found = [stores.audit_store(*sides).select(F.lit(store).alias("store"), "*") for store, sides in checks.items()]
     return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def frequent_tag_sets(spark: SparkSession, root: str) -> DataFrame:
+    """(tags, games, lift): tag combinations that at least one game in a hundred carries."""
+    return tag_sets.frequent_sets(_games(spark, root))
+
+
+def merge_spellings_job(spark: SparkSession, root: str, mapping_dir: str | None = None) -> DataFrame:
+    """(publisher, tag, count) with the spellings of each publisher and tag merged.
+
+    Writes which spelling is shown for each one to ``mapping_dir``: the folders
+    ``publisher`` and ``tag``, with the columns spelling and shown.
+    """
+    target = (mapping_dir or new_run_dir(spark, "spellings")).rstrip("/")
+    counts = publisher_tag_totals(spark, root).where(F.btrim("publisher", F.lit(" ")) != "")
+    shown = {}
+    for column in ("publisher", "tag"):
+        spellings.shown_spellings(counts, column).write.parquet(f"{target}/{column}")
+        shown[column] = spark.read.schema("spelling string, shown string").parquet(f"{target}/{column}")
+    return spellings.merged_counts(counts, shown)

@@ -29,3 +29,13 @@ def test_report_matches_reference(spark, tmp_path, name, catalog):
         sql = f"SELECT game_id, batch_id, arrived_at FROM ({sql})"
     rows = assert_same_rows(df, sql, catalog, tmp_path)
     assert rows > 0
+
+
+def test_merged_spellings_are_written_with_their_names(spark, tmp_path):
+    reports.merge_spellings_job(spark, catalog_dirs()[0], str(tmp_path / "names"))
+    for column in ("publisher", "tag"):
+        names = spark.read.parquet(str(tmp_path / "names" / column))
+        assert names.where("spelling is null or shown is null").isEmpty()
+        assert names.count() == names.select("spelling").distinct().count() > names.select("shown").distinct().count()
+        # A shown spelling stands for itself.
+        assert names.where("spelling = shown").count() == names.select("shown").distinct().count()
