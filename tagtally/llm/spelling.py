@@ -2,9 +2,9 @@
 
 All words stand in a trie, kept as a table of edges (node, letter).  A search
 state is a word, a position in it, a node and the edits made so far.  A state
-without edits is at the node of the word's own beginning; where that node has
-an edge with another letter, one edit follows it, and the rest of the word must
-then lead to the end of a known word.
+without edits is at the node of the word's own beginning.  Where that node has
+an edge with another letter, and the next edge fits, one edit follows them; the
+rest of the word must then lead to the end of a known word.
 
 Near the top of a trie every node has many edges.  So edits are made only in a
 word's second half, once in the trie of the words and once in the trie of the
@@ -41,8 +41,8 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs: Counter[str] = Counter()
-            for text in batch.column(0):
-                runs.update(LETTERS.findall(text.as_py() or ""))
+            for text in batch.column(0).to_pylist():
+                runs.update(LETTERS.findall(text or ""))
             words: Counter[str] = Counter()
             for word, n in runs.items():
                 if len(word) >= min_letters:
@@ -63,24 +63,32 @@ def both_ways(words: DataFrame) -> DataFrame:
 
 
 def at_levels(spelled: DataFrame, first: int, last: int) -> DataFrame:
-    """States without edits at the given levels: position, node, and the word's next letter ("" at its end)."""
+    """States without edits at the given levels: position, node, and the word's next three letters, fewer at its end."""
     until = F.least(F.length("spelled"), F.lit(last))
     states = spelled.where(F.length("spelled") >= first).select("*", F.explode(F.sequence(F.lit(first), until)).alias("position"))
     node = F.xxhash64("backward", F.substring("spelled", F.lit(1), F.col("position")))
-    return states.select("*", node.alias("node"), F.substring("spelled", F.col("position") + 1, F.lit(1)).alias("letter"))
+    return states.select("*", node.alias("node"), F.substring("spelled", F.col("position") + 1, F.lit(3)).alias("ahead"))
 
 
-def one_edit(states: DataFrame) -> DataFrame:
-    """(word, near): what each state's word becomes by one edit that follows an edge with another letter."""
+def one_edit(states: DataFrame, edges: DataFrame) -> DataFrame:
+    """(word, near): what words become by one edit, where the trie has the next two letters of the result.
+
+    edges: node and two letters in a row, fewer where a word ends.
+    """
+    letter, following, edge, after = (F.substring(c, k, 1) for c, k in (("ahead", 1), ("ahead", 2), ("edges", 1), ("edges", 2)))
+    replaced = (edge != "") & (letter != "") & (after == following)
+    inserted = (edge != "") & (after == letter)
+    deleted = (letter != "") & (F.col("edges") == F.substring("ahead", 2, 2))
+    there = states.join(edges, "node").where((edge != letter) & (replaced | inserted | deleted))
     before = F.substring("spelled", F.lit(1), F.col("position"))
     rest = F.substring("spelled", F.col("position") + 2, F.length("spelled"))
     edited = F.array(
-        F.when((F.col("edge") != "") & (F.col("letter") != ""), F.concat(before, "edge", rest)),
-        F.when(F.col("edge") != "", F.concat(before, "edge", "letter", rest)),
-        F.when((F.col("letter") != "") & (F.col("edge") == F.substring(rest, 1, 1)), F.concat(before, rest)),
+        F.when(replaced, F.concat(before, edge, rest)),
+        F.when(inserted, F.concat(before, edge, letter, rest)),
+        F.when(deleted, F.concat(before, rest)),
     )
-    states = states.select("backward", "spelled", F.explode(F.array_compact(edited)).alias("near"))
-    return states.select(*[F.when(F.col("backward"), F.reverse(c)).otherwise(F.col(c)).alias(w) for c, w in (("spelled", "word"), ("near", "near"))])
+    found = there.select("backward", "spelled", F.explode(F.array_compact(edited)).alias("near"))
+    return found.select(*[F.when(F.col("backward"), F.reverse(c)).otherwise(F.col(c)).alias(w) for c, w in (("spelled", "word"), ("near", "near"))])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -95,10 +103,9 @@ def near_words(words: DataFrame) -> DataFrame:
     while first <= (longest or -1):
         last = max(2 * first - 1, first + 3)
         states = at_levels(spelled, first, last)
-        edges = states.groupBy("node").agg(F.collect_set("letter").alias("edges")).where(F.size("edges") > 1)
-        there = states.where(F.col("position") >= F.col("half")).join(edges, "node")
-        there = there.select("*", F.explode(F.array_except("edges", F.array("letter"))).alias("edge"))
-        ended = one_edit(there).join(words.select(F.col("word").alias("near")), "near", "left_semi")
+        edges = states.select("node", F.substring("ahead", 1, 2).alias("edges")).repartition("node").distinct()
+        edited = one_edit(states.where(F.col("position") >= F.col("half")), edges)
+        ended = edited.join(words.select(F.col("word").alias("near")), "near", "left_semi")
         found = found.unionByName(materialise(ended.distinct().select("word", "near"), "near-words"))
         first = last + 1
     return found.distinct()
