@@ -1,10 +1,12 @@
 """Search a corpus for passages of a benchmark.
 
-Every item has a SimHash of its weighted word shingles.  Windows of an item's
-length over a document get the same fingerprint, and a multi-index over the
-fingerprints' bytes finds every item within a Hamming radius.  The exact
-weighted similarity of window and item then decides.  Only windows that line
-up with some shingle of an item are looked at, because others cannot be similar.
+Every item has a SimHash of its words.  Windows of an item's length over a
+document get the same fingerprint, and a multi-index over the fingerprints'
+bytes finds every item within a Hamming radius.  The exact similarity of window
+and item then decides: the weighted share of their words that lie in common
+five-word shingles, so that a changed word costs itself and not all shingles
+around it.  Only windows that line up with some shingle of an item are looked
+at, because others have nothing in common.
 """
 
 from __future__ import annotations
@@ -34,10 +36,21 @@ FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word
 BIT_COUNTS = np.array([bin(value).count("1") for value in range(256)], np.uint8)
 
 
-def word_shingles(text: str | None) -> np.ndarray:
-    """Shingle hashes of a text's lower-cased words, without punctuation."""
+def words_and_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's lower-cased words, without punctuation, and of their shingles."""
     words = word_hashes((text or "").lower().encode(), GAPS)
-    return shingles(words, WIDTH) if len(words) >= WIDTH else np.zeros(0, np.uint64)
+    return words, shingles(words, WIDTH) if len(words) >= WIDTH else np.zeros(0, np.uint64)
+
+
+def fingerprint(words: np.ndarray) -> np.ndarray:
+    """The SimHash of some words as eight bytes."""
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
+    return np.packbits(2 * bits.sum(axis=0) > len(words))
+
+
+def over_words(values: np.ndarray) -> np.ndarray:
+    """For each word, the largest value among the shingles that hold it."""
+    return np.lib.stride_tricks.sliding_window_view(np.pad(values, WIDTH - 1), WIDTH).max(axis=1)
 
 
 @dataclass
@@ -54,12 +67,13 @@ class Index:
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Index:
-        index = cls()
+        index, codes = cls(), []
         for item_id, text in rows:
-            found = word_shingles(text)
+            words, found = words_and_shingles(text)
             if len(found):
                 index.ids.append(item_id)
                 index.items.append(found)
+                codes.append(fingerprint(words))
         uses = Counter(value for item in index.items for value in set(item.tolist()))
         # A shingle of many items, such as a question's standard opening, says less.
         index.weights = {value: 1 / (1 + np.log(n)) for value, n in uses.items()}
@@ -69,7 +83,7 @@ class Index:
             # First bits of all shingles, so that nearly all of a corpus is passed over at once.
             index.maybe[item >> np.uint64(44)] = True
         if index.items:
-            index.codes = np.array([index.fingerprint(item) for item in index.items])
+            index.codes = np.array(codes)
             values = np.arange(256, dtype=np.uint8)
             index.near = np.array([BIT_COUNTS[values[:, None] ^ index.codes[None, :, b]] <= NEAR_BITS for b in range(8)])
         return index
@@ -77,21 +91,18 @@ class Index:
     def weight(self, values: np.ndarray) -> np.ndarray:
         return np.array([self.weights.get(value, 1.0) for value in values.tolist()])
 
-    def fingerprint(self, window: np.ndarray) -> np.ndarray:
-        """The weighted SimHash of a window's shingles as eight bytes."""
-        bits = np.unpackbits(window.view(np.uint8).reshape(-1, 8), axis=1)
-        weight = self.weight(window)
-        return np.packbits(weight @ bits > weight.sum() / 2)
-
     def similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        """Weighted Jaccard similarity of the two sets of shingles."""
-        union = np.union1d(window, item)
-        both = np.intersect1d(window, item)
-        return float(self.weight(both).sum() / self.weight(union).sum())
+        """Weighted share of the words of both that lie in shingles of both."""
+        common = total = 0.0
+        for one, other in ((window, item), (item, window)):
+            weight = over_words(self.weight(one))
+            common += weight[over_words(np.isin(one, other))].sum()
+            total += weight.sum()
+        return float(common / total)
 
     def search(self, text: str | None) -> list[tuple[int, int, float]]:
         """The best window for each item found in a text: (item_id, first word, similarity)."""
-        found = word_shingles(text)
+        words, found = words_and_shingles(text)
         at = np.flatnonzero(self.maybe[found >> np.uint64(44)]) if len(found) else []
         at = [p for p in at if int(found[p]) in self.places]
         windows = {
@@ -100,7 +111,7 @@ class Index:
         best: dict[int, tuple[float, int]] = {}
         for start, length in windows:
             window = found[start : start + length]
-            code = self.fingerprint(window)
+            code = fingerprint(words[start : start + length + WIDTH - 1])
             near = np.flatnonzero(self.near[np.arange(8), code].any(axis=0))
             near = near[BIT_COUNTS[self.codes[near] ^ code].sum(axis=1) <= RADIUS]
             for k in near.tolist():
@@ -114,7 +125,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
     doc_id, item_id, first_word (position of the window) and similarity.
-    Case, ASCII punctuation and white space do not matter.  Items of under five words
+    Case, ASCII punctuation and white space do not matter, nor do a few changed words.  Items of under five words
     are not searched, as ordinary prose holds them too.  Null texts hold nothing.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")

@@ -3,7 +3,8 @@
 Groups lie in the order of a hash of their text.  The smallest shard capacity
 for which a greedy left-to-right filling needs no more than the wanted number
 of shards is found by binary search, and the cuts are made there (minimax
-contiguous partition).
+contiguous partition).  A group that fills a shard alone sets that capacity, so
+the groups before and after it are then cut again, each at their own least one.
 """
 
 from __future__ import annotations
@@ -98,8 +99,8 @@ def range_totals(groups: DataFrame, ranges: list[tuple[int, int]], bits: int) ->
     return np.array([tuple(row) for row in rows], np.int64).reshape(-1, 4)
 
 
-def find_cuts(groups: DataFrame, shards: int) -> list[int]:
-    """Hash values at which each shard after the first begins.
+def least_cuts(groups: DataFrame, shards: int) -> tuple[int, list[int]]:
+    """The least capacity, and the hash values at which each shard after the first begins.
 
     groups: written table (group long, size long).  The driver sees totals of
     hash ranges only.  Those in which a cut may fall are cut finer until whole
@@ -107,7 +108,7 @@ def find_cuts(groups: DataFrame, shards: int) -> list[int]:
     """
     units = range_totals(groups, [(-(2**63), 64)], RANGE_BITS)
     if not len(units):
-        return []
+        return 0, []
     most = groups.agg(F.max("size")).first()[0]
     floor = max(most, -(-int(units[:, 2].sum()) // shards))
     while True:
@@ -118,7 +119,28 @@ def find_cuts(groups: DataFrame, shards: int) -> list[int]:
         finer = range_totals(groups, [(int(start), int(width)) for start, width in units[split, :2]], FINER_BITS)
         units = np.concatenate((np.delete(units, split, axis=0), finer))
     cuts = greedy_cuts(np.cumsum(units[:, 2]), capacity, shards)
-    return [int(units[at, 0]) for at in cuts[:-1] if at < len(units)]
+    return capacity, [int(units[at, 0]) for at in cuts[:-1] if at < len(units)]
+
+
+def find_cuts(groups: DataFrame, shards: int) -> list[int]:
+    """Hash values at which each shard after the first begins, with even shards around large groups.
+
+    No shard exceeds the least capacity.  Where one group alone sets it, the
+    groups on each side share the other shards in proportion to their bytes.
+    """
+    capacity, starts = least_cuts(groups, shards)
+    large = groups.where(F.col("size") == capacity).agg(F.min("group")).first()[0]
+    if large is None or shards < 3:
+        return starts
+    left, right = groups.where(F.col("group") < large), groups.where(F.col("group") > large)
+    before, after = (side.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] for side in (left, right))
+    # With at least as many shards as the filling above gave it, a side stays within the capacity.
+    fewest = sum(start <= large for start in starts)
+    most = shards - 1 - (len(starts) - fewest)
+    shares = range(fewest, most + 1) if before and after else [shards - 1 if before else 0]
+    share = min(shares, key=lambda n: max(before / max(n, 1), after / max(shards - 1 - n, 1)))
+    cuts = [*find_cuts(left, share), large] if before else []
+    return [*cuts, large + 1, *find_cuts(right, shards - 1 - share)] if after else cuts
 
 
 def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -149,9 +171,3 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     return numbered.select(
         "doc_id", "size", "text_crc32", "group", "shard", (F.col("start") + F.col("within") - 1).cast("long").alias("slot")
     )
-
-
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the documents in one folder for each shard, in slot order."""
-    rows = docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
