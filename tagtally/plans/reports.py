@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators import catalog, current, history, market, pairs, rankings, sketches, spellings, tag_sets, trends, words
-from tagtally.plans import stores
+from tagtally.operators import catalog, current, history, listings, market, pairs, rankings, sketches, spellings, tag_sets, trends, words
+from tagtally.plans import exports, stores
 from tagtally.session import new_run_dir
 from tagtally.sources.tables import Catalog
 from tagtally.sources.game_docs import parse_game_docs as parse_lines
@@ -295,3 +295,17 @@ def merge_spellings_job(spark: SparkSession, root: str, mapping_dir: str | None
         spellings.shown_spellings(counts, column).write.parquet(f"{target}/{column}")
         shown[column] = spark.read.schema("spelling string, shown string").parquet(f"{target}/{column}")
     return spellings.merged_counts(counts, shown)
+
+
+def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """(game_id, group_id, listings): games listed under several ids, and which listings belong together."""
+    return listings.duplicate_listings(_games(spark, root))
+
+
+def merge_export_job(spark: SparkSession, root: str, merged_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+    """The newest document of each game, from the delivered catalog or the raw export, and when it came."""
+    tables = Catalog(spark, root)
+    return exports.merge_export(
+        spark, tables.games(), tables.game_docs(),
+        merged_dir or new_run_dir(spark, "merged-catalog"), quarantine_dir or new_run_dir(spark, "merge-quarantine"),
+    )

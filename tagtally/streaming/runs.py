@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtally import schemas
-from tagtally.plans import stores
+from tagtally.plans import exports, stores
 from tagtally.plans.documents import accepted_documents, document_pair_counts, document_word_counts
 from tagtally.session import new_run_dir
 from tagtally.sinks.versioned import COMPACT_EVERY, ChangelogTable, EpochLog, SnapshotTable
 from tagtally.sources.game_docs import parse_game_docs
 from tagtally.sources.tables import Catalog
-from tagtally.streaming import catalog_jobs, jobs
+from tagtally.streaming import catalog_jobs, jobs, versions
 from tagtally.streaming.jobs import AVAILABLE_NOW, Source, wait
 
 
@@ -242,6 +242,14 @@ def stream_trending_tags(spark: SparkSession, root: str) -> DataFrame:
     return catalog_jobs.read_rankings(rankings)
 
 
+def game_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each game with the period in which it held, from the streamed catalog."""
+    run = Run(spark, "game_history_job")
+    history = versions.history_table(spark, run.path("history"))
+    wait(versions.game_history_job(spark, _games_source(spark, root), history, run.path("checkpoint")))
+    return versions.versions(history.read())
+
+
 def load_export(spark: SparkSession, folder: str) -> DataFrame:
     """Typed games of a folder of JSON Lines files, read as a stream that is stopped once with files left."""
     run = Run(spark, "load_export")
@@ -298,6 +306,16 @@ def stream_game_docs_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, run).read()
 
 
+def replay_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """What becomes of each line that ingestion set aside, once it is mended: typed fields, or the reason that remains."""
+    run = Run(spark, "replay_quarantine_job")
+    loaded = _ingest(spark, root, run).read()
+    set_aside = run.log("quarantine", jobs.QUARANTINE).read()
+    return exports.replay_quarantine(
+        spark, exports.quarantine_table(spark, run.path("left"), set_aside), exports.catalog_table(spark, run.path("catalog"), loaded)
+    )
+
+
 def _docs_pairs(spark: SparkSession, root: str, entity: str) -> DataFrame:
     run = Run(spark, f"docs_to_{entity}_tag_totals")
     typed = _ingest(spark, root, run).read()
