@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators import catalog, current, history, listings, market, pairs, rankings, sketches, spellings, tag_sets, trends, words
+from tagtally.operators import catalog, current, history, listings, market, pairs, rankings, similar, sketches, spellings, tag_sets, trends, words
 from tagtally.plans import exports, stores
 from tagtally.session import new_run_dir
 from tagtally.sources.tables import Catalog
@@ -297,6 +297,11 @@ def merge_spellings_job(spark: SparkSession, root: str, mapping_dir: str | None
     return spellings.merged_counts(counts, shown)
 
 
+def similar_publishers(spark: SparkSession, root: str) -> DataFrame:
+    """(publisher, rank, similar_publisher, similarity): the five publishers whose games are tagged most alike."""
+    return similar.similar_publishers(publisher_tag_totals(spark, root))
+
+
 def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
     """(game_id, group_id, listings): games listed under several ids, and which listings belong together."""
     return listings.duplicate_listings(_games(spark, root))
