@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators.market import current_rows
 from tagtally.operators.spellings import plain
-from tagtally.session import new_run_dir
+from tagtally.session import written
 
 
 def shared_names(games: DataFrame) -> DataFrame:
@@ -36,22 +36,15 @@ def connected(members: DataFrame, item: str, keys: list[str]) -> DataFrame:
     Passes are written to the shared checkpoint folder; none depends on the
     plan of the one before.
     """
-    spark = members.sparkSession
-
-    def written(df: DataFrame) -> DataFrame:
-        path = new_run_dir(spark, "connected")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    members = written(members.select(item, *keys))
-    groups, moved = written(members.select(item, F.col(item).alias("group_id")).distinct()), True
+    members = written(members.select(item, *keys), "members")
+    groups, moved = written(members.select(item, F.col(item).alias("group_id")).distinct(), "groups"), True
     while moved:
         known = members.join(groups, item)
         least = known.groupBy(*keys).agg(F.min("group_id").alias("near"))
         near = members.join(least, keys).groupBy(item).agg(F.min("near").alias("near"))
         further = groups.select(F.col(item).alias("near"), F.col("group_id").alias("far"))
         after = groups.join(near, item).join(further, "near").select(item, F.col("far").alias("group_id"), F.col("group_id").alias("before"))
-        after = written(after)
+        after = written(after, "groups")
         moved = not after.where("group_id < before").isEmpty()
         groups = after.select(item, "group_id")
     return groups

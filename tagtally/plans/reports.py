@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators import catalog, current, history, listings, market, pairs, rankings, similar, sketches, spellings, tag_sets, trends, words
+from tagtally.operators import catalog, current, history, listings, market, pairs, rankings, similar, sketches, spellings, tag_sets, text_tags, trends, words
 from tagtally.plans import exports, stores
-from tagtally.session import new_run_dir
+from tagtally.session import new_run_dir, written
 from tagtally.sources.tables import Catalog
 from tagtally.sources.game_docs import parse_game_docs as parse_lines
 
@@ -307,6 +307,12 @@ def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
     return listings.duplicate_listings(_games(spark, root))
 
 
+def tag_untagged_games(spark: SparkSession, root: str) -> DataFrame:
+    """(line_id, rank, tag, score): five tags for each exported game without any, judged by its name and description."""
+    parsed = parse_lines(Catalog(spark, root).game_docs(), strings=("short_description",)).where("reason is null")
+    return text_tags.proposed_tags(written(text_tags.words_and_tags(parsed, ("title", "short_description")), "words-and-tags"))
+
+
 def merge_export_job(spark: SparkSession, root: str, merged_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """The newest document of each game, from the delivered catalog or the raw export, and when it came."""
     tables = Catalog(spark, root)

@@ -312,7 +312,7 @@ def replay_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     loaded = _ingest(spark, root, run).read()
     set_aside = run.log("quarantine", jobs.QUARANTINE).read()
     return exports.replay_quarantine(
-        spark, exports.quarantine_table(spark, run.path("left"), set_aside), exports.catalog_table(spark, run.path("catalog"), loaded)
+        exports.quarantine_table(spark, run.path("left"), set_aside), exports.catalog_table(spark, run.path("catalog"), loaded)
     )
 
 

@@ -127,12 +127,12 @@ def test_replayed_lines_are_loaded_once(spark, tmp_path):
     loaded = spark.createDataFrame([(99, 9, "A", None, None, None)], schemas.TYPED_DOCS)
     quarantine = exports.quarantine_table(spark, str(tmp_path / "left"), lines)
     catalog = exports.catalog_table(spark, str(tmp_path / "catalog"), loaded)
-    found = exports.replay_quarantine(spark, quarantine, catalog).collect()
+    found = exports.replay_quarantine(quarantine, catalog).collect()
     assert {row.line_id: (row.game_id, row.tags, row.reason) for row in found} == want and len(found) == len(want)
     stays = {k: (SET_ASIDE[k], row[2]) for k, row in want.items() if row[2]}
     # Run again, and once more as if the first run had ended before it emptied the quarantine.
     for lines_left in (quarantine, exports.quarantine_table(spark, str(tmp_path / "again"), lines)):
-        exports.replay_quarantine(spark, lines_left, catalog)
+        exports.replay_quarantine(lines_left, catalog)
         assert {row.line_id: (row.body, row.reason) for row in lines_left.read().collect()} == stays
         assert sorted(row.line_id for row in catalog.read().collect()) == [0, 1, 2, 3, 99]
 
