@@ -57,3 +57,14 @@ def test_store_upserts_scan_the_catalog_once(spark):
 def test_latest_period_aggregates_by_hash(spark):
     plan = plan_text(reports.latest_period_word_counts(spark, catalog_dirs()[0]))
     assert "SortAggregate" not in plan
+
+
+def test_history_never_shuffles_its_snapshot_rows(spark):
+    """Also when the catalog is too large for the batch table to look small beforehand."""
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(reports.developer_tag_history(spark, catalog_dirs()[0]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
