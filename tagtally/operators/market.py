@@ -17,9 +17,12 @@ def current_rows(games: DataFrame) -> DataFrame:
     """All rows of each game's newest version, columns unchanged.
 
     The newest times are found first, so a game with very many rows is never sorted.
+    The rows are joined by game alone, so steps that follow find each game's rows
+    together and need not shuffle them again.
     """
-    newest = games.groupBy("game_id").agg(F.max("arrived_at").alias("arrived_at"))
-    return games.join(newest, ["game_id", "arrived_at"], "left_semi").select(*games.columns)
+    newest = games.groupBy("game_id").agg(F.max("arrived_at").alias("newest"))
+    # No row is later than the newest.  An equality would make the time a second key of the shuffle.
+    return games.join(newest.hint("shuffle_hash"), "game_id").where(F.col("arrived_at") >= F.col("newest")).select(*games.columns)
 
 
 def current_tags(games: DataFrame) -> DataFrame:

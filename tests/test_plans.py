@@ -68,3 +68,12 @@ def test_history_never_shuffles_its_snapshot_rows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
+
+
+def shuffles(plan: str) -> int:
+    return plan.count("- Exchange ")
+
+
+def test_current_pairs_are_made_behind_the_shuffle_of_the_rows(spark):
+    """Newest times, rows and final counts are shuffled, but never the pairs of each game."""
+    assert shuffles(plan_text(reports.current_catalog_counts(spark, catalog_dirs()[0]))) == 3
