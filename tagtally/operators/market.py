@@ -26,8 +26,10 @@ def current_rows(games: DataFrame) -> DataFrame:
 
 
 def current_tags(games: DataFrame) -> DataFrame:
-    """(game_id, tag): the distinct tags of each game's newest version, neither null nor blank."""
-    return current_rows(games).select("game_id", F.explode("tags").alias("tag")).where("tag <> ''").distinct()
+    """(game_id, tags): every game once, with the distinct tags of its newest version, neither null nor blank."""
+    rows = current_rows(games.select("game_id", "arrived_at", "tags"))
+    named = F.filter(F.coalesce("tags", F.array().cast("array<string>")), lambda tag: tag != "")
+    return rows.groupBy("game_id").agg(F.array_distinct(F.flatten(F.collect_set(named))).alias("tags"))
 
 
 def closest_tags(tagged: DataFrame, keep: int) -> DataFrame:
@@ -54,7 +56,7 @@ def suggested_tags(games: DataFrame, least_games: int = 10, top: int = 3) -> Dat
     A game with k tags finds its best ones among the first k + ``top`` of each
     own tag's closest, since it has at most k of them already.
     """
-    tags = current_tags(games)
+    tags = current_tags(games).select("game_id", F.explode("tags").alias("tag"))
     common = tags.groupBy("tag").agg(F.count("*").alias("games")).where(F.col("games") >= least_games)
     tagged = tags.join(common, "tag").groupBy("game_id").agg(F.collect_list(F.struct("tag", "games")).alias("tags"))
     most = tagged.agg(F.max(F.size("tags"))).first()[0] or 0

@@ -25,3 +25,12 @@ def test_sets_are_those_of_brute_force(spark, one_in):
 
 def test_a_catalog_without_games(spark):
     assert frequent_sets(golden_games(spark).limit(0)).count() == 0
+
+
+def test_sets_of_many_tags_grow_from_all_their_parts(spark):
+    """Twelve tags on every second game: each of their combinations is frequent."""
+    tags = [f"t{k}" for k in range(12)]
+    games = spark.range(40).selectExpr("id as game_id", "1 as arrived_at", f"if(id % 2 = 0, array({', '.join(map(repr, tags))}), array('t1')) as tags")
+    found = frequent_sets(games, 2)
+    assert found.count() == 2**12 - 12 - 1
+    assert {row.games for row in found.select("games").distinct().collect()} == {20}
