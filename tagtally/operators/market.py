@@ -8,6 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtally.session import written
+
+# Tags whose lists of closest ones are broadcast; with more of them the join shuffles.
+BROADCAST_TAGS = 50_000
+GAMES_PER_TASK = 50_000
+
 MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 # `12 Mar, 2019`, `Mar 2019` and `2019-03-12`.
 DATED = rf"\A(?:[0-9]{{1,2}} {MONTH}, |{MONTH} )([0-9]{{4}})\z|\A([0-9]{{4}})-[0-9]{{2}}-[0-9]{{2}}\z"
@@ -32,18 +38,20 @@ def current_tags(games: DataFrame) -> DataFrame:
     return rows.groupBy("game_id").agg(F.array_distinct(F.flatten(F.collect_set(named))).alias("tags"))
 
 
-def closest_tags(tagged: DataFrame, keep: int) -> DataFrame:
-    """(tag, closest): for each tag the ``keep`` tags closest to it, as (tag, score) from the closest on.
+def closest_tags(tagged: DataFrame, common: DataFrame, keep: int) -> DataFrame:
+    """(tag, closest): for each common tag the ``keep`` common tags closest to it, as (tag, score) from the closest on.
 
-    tagged: games with all their tags (tags) and the number of games of each (counts, by tag).
+    tagged: games with all their tags (tags).  common: (tag, games), with the number of games of each.
     The closeness of two tags is the share of games with either that have both.
     """
-    ones = F.transform("tags", lambda t: F.struct(t["tag"].alias("tag"), t["games"].alias("games")))
-    pairs = tagged.select(F.explode(ones).alias("a"), "tags").select("a", F.explode("tags").alias("b")).where("a.tag <> b.tag")
-    both = pairs.groupBy(F.col("a.tag").alias("tag"), F.col("b.tag").alias("other")).agg(
-        F.count("*").alias("both"), F.first(F.col("a.games") + F.col("b.games")).alias("sum")
-    )
-    scored = both.select("tag", "other", (F.col("both") / (F.col("sum") - F.col("both"))).alias("score"))
+    pairs = tagged.select(F.explode("tags").alias("tag"), "tags").join(common, "tag")
+    pairs = pairs.select("tag", "games", F.explode("tags").alias("other")).where("tag < other")
+    both = pairs.groupBy("tag", "other").agg(F.count("*").alias("both"), F.first("games").alias("games"))
+    both = both.join(common.toDF("other", "other_games"), "other")
+    score = F.col("both") / (F.col("games") + F.col("other_games") - F.col("both"))
+    scored = both.select(F.inline(F.array(
+        F.struct(F.col("tag"), F.col("other"), score.alias("score")), F.struct(F.col("other").alias("tag"), F.col("tag").alias("other"), score.alias("score"))
+    )))
     order = Window.partitionBy("tag").orderBy(F.desc("score"), "other")
     nearest = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep)
     entries = F.array_sort(F.collect_list(F.struct("place", "other", "score")))
@@ -53,22 +61,24 @@ def closest_tags(tagged: DataFrame, keep: int) -> DataFrame:
 def suggested_tags(games: DataFrame, least_games: int = 10, top: int = 3) -> DataFrame:
     """(game_id, rank, tag, score, because): the tags that each game most likely lacks.
 
-    A game with k tags finds its best ones among the first k + ``top`` of each
-    own tag's closest, since it has at most k of them already.
+    A game with k tags finds the first ``top`` that it lacks among the first
+    k + ``top`` of each own tag's closest, since it has at most k of them
+    already.  No others can be among its best.
     """
-    tags = current_tags(games).select("game_id", F.explode("tags").alias("tag"))
-    common = tags.groupBy("tag").agg(F.count("*").alias("games")).where(F.col("games") >= least_games)
-    tagged = tags.join(common, "tag").groupBy("game_id").agg(F.collect_list(F.struct("tag", "games")).alias("tags"))
-    most = tagged.agg(F.max(F.size("tags"))).first()[0] or 0
-    own = tagged.select("game_id", F.col("tags.tag").alias("own"), F.explode("tags.tag").alias("tag"))
-    near = own.join(closest_tags(tagged, most + top), "tag").select(
-        "game_id", "own", F.col("tag").alias("because"), F.inline(F.slice("closest", F.lit(1), F.size("own") + top))
-    )
-    lacking = near.where(~F.array_contains("own", F.col("other"))).groupBy("game_id", F.col("other").alias("tag")).agg(
-        F.min(F.struct((-F.col("score")).alias("order"), "because")).alias("best")
-    )
+    tagged = written(current_tags(games).where(F.size("tags") > 0), "game-tags")
+    counts = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("games"))
+    common = written(counts.where(F.col("games") >= least_games), "common-tags")
+    most, count = tagged.agg(F.max(F.size("tags")), F.count("*")).first()
+    closest = written(closest_tags(tagged, common, min(most or 0, common.count()) + top), "closest-tags")
+    if closest.count() <= BROADCAST_TAGS:
+        closest = F.broadcast(closest)
+    # Each task keeps its games to the end, so their candidates are never shuffled.
+    own = tagged.repartition(count // GAMES_PER_TASK + 1, "game_id").select("game_id", F.col("tags").alias("own"), F.explode("tags").alias("tag"))
+    lacking = F.filter(F.slice("closest", F.lit(1), F.size("own") + top), lambda near: ~F.array_contains("own", near["other"]))
+    near = own.join(closest, "tag").select("game_id", F.col("tag").alias("because"), F.inline(F.slice(lacking, 1, top)))
+    best = near.groupBy("game_id", F.col("other").alias("tag")).agg(F.min(F.struct((-F.col("score")).alias("order"), "because")).alias("best"))
     order = Window.partitionBy("game_id").orderBy("best.order", "tag")
-    ranked = lacking.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("game_id", "rank", "tag", (-F.col("best.order")).alias("score"), "best.because")
 
 

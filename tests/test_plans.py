@@ -77,3 +77,8 @@ def shuffles(plan: str) -> int:
 def test_current_pairs_are_made_behind_the_shuffle_of_the_rows(spark):
     """Newest times, rows and final counts are shuffled, but never the pairs of each game."""
     assert shuffles(plan_text(reports.current_catalog_counts(spark, catalog_dirs()[0]))) == 3
+
+
+def test_suggestions_shuffle_games_not_their_candidates(spark):
+    plan = plan_text(reports.suggest_game_tags(spark, catalog_dirs()[0]))
+    assert shuffles(plan) == 1
