@@ -111,21 +111,33 @@ def tag_market(games: DataFrame) -> DataFrame:
     """(tag, release_year, games, share, publishers, median_price) of the current catalog.
 
     share is the part of the year's games that have the tag.  Each of a game's
-    prices counts once towards the median.  Everything distinct is made so
-    before it is counted, so a tag on half of the catalog is one sum per task.
+    prices counts once towards the median.  The rows of a game are gathered
+    once, and what counts once for each game is made distinct there, so only
+    sums are shuffled afterwards.
     """
-    rows = current_rows(games).select("game_id", "tags", "publisher", "price", release_year("release_date").alias("release_year"))
+    fields = ["tags", "publisher", "price", "release_year"]
+    rows = current_rows(games.select("game_id", "arrived_at", "tags", "publisher", "price", release_year("release_date").alias("release_year")))
+    rows = written(rows.groupBy("game_id").agg(F.collect_set(F.struct(*fields)).alias("rows")), "current-games")
+
+    def tagged(*values: str) -> DataFrame:
+        """Each game's distinct combinations of a tag, a year and further values."""
+        def marked(row: Column) -> Column:
+            return F.transform(row["tags"], lambda tag: F.struct(tag.alias("tag"), *[row[value].alias(value) for value in ("release_year", *values)]))
+
+        return rows.select(F.inline(F.array_distinct(F.flatten(F.array_compact(F.transform("rows", marked)))))).where("tag <> ''")
+
     key = ["tag", "release_year"]
-    tagged = rows.select("game_id", "publisher", "price", "release_year", F.explode(F.array_distinct("tags")).alias("tag")).where("tag <> ''")
-    prices = tagged.select(*key, "game_id", "price").distinct()
-    medians = prices.groupBy(*key).agg(F.median("price").alias("median_price"), F.lit(0).cast("long").alias("games"), F.lit(0).cast("long").alias("publishers"))
-    counts = tagged.select(*key, "game_id").distinct().groupBy(*key).agg(
+    medians = tagged("price").groupBy(*key).agg(F.median("price").alias("median_price"), F.lit(0).cast("long").alias("games"), F.lit(0).cast("long").alias("publishers"))
+    counts = tagged().groupBy(*key).agg(
         F.lit(None).cast("double").alias("median_price"), F.count("*").alias("games"), F.lit(0).cast("long").alias("publishers"))
-    names = tagged.select(*key, F.explode("publisher").alias("name")).where("name <> ''").distinct().groupBy(*key).agg(
+    # Whole lists of tags go to their publisher's year; single ones would take several times the room.
+    listed = rows.select(F.inline("rows")).select("release_year", "tags", F.explode("publisher").alias("name")).where("name <> ''")
+    named = listed.repartition("name", "release_year").select("release_year", "name", F.explode("tags").alias("tag")).where("tag <> ''")
+    names = named.distinct().groupBy(*key).agg(
         F.lit(None).cast("double").alias("median_price"), F.lit(0).cast("long").alias("games"), F.count("*").alias("publishers"))
     # A union and a sum match null years, which a join would lose.
     found = medians.unionByName(counts).unionByName(names).groupBy(*key).agg(
         F.max("median_price").alias("median_price"), F.sum("games").alias("games"), F.sum("publishers").alias("publishers"))
-    years = rows.select(F.col("release_year").alias("year"), "game_id").distinct().groupBy("year").agg(F.count("*").alias("all_games"))
+    years = rows.select(F.explode(F.array_distinct("rows.release_year")).alias("year")).groupBy("year").agg(F.count("*").alias("all_games"))
     joined = found.join(F.broadcast(years), F.col("release_year").eqNullSafe(F.col("year")))
     return joined.select(*key, "games", (F.col("games") / F.col("all_games")).alias("share"), "publishers", "median_price")

@@ -82,3 +82,9 @@ def test_current_pairs_are_made_behind_the_shuffle_of_the_rows(spark):
 def test_suggestions_shuffle_games_not_their_candidates(spark):
     plan = plan_text(reports.suggest_game_tags(spark, catalog_dirs()[0]))
     assert shuffles(plan) == 1
+
+
+def test_market_shuffles_only_sums_after_gathering_each_game(spark):
+    """Medians, games, publishers (names, then their number) and the years."""
+    plan = plan_text(reports.tag_market_report(spark, catalog_dirs()[0]))
+    assert "game_id" not in plan and shuffles(plan) == 5
