@@ -12,6 +12,9 @@ words spelled backwards.  One of the two finds any neighbour.
 
 The levels are taken in ranges that double in length, so that a run of
 thousands of letters needs a few rounds more, not thousands.
+
+Words are many, and their number grows with the corpus.  So every join of them
+is a merge of two shuffles, and no list of words passes through the driver.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.common import broadcast_if_small, materialise, rows_out
+from tagtally.llm.common import materialise, rows_out
 
 LETTERS = re.compile(r"[A-Za-zÀ-ÿ]+")
 MIN_LETTERS = 7
@@ -79,7 +82,7 @@ def one_edit(states: DataFrame, edges: DataFrame) -> DataFrame:
     replaced = (edge != "") & (letter != "") & (after == following)
     inserted = (edge != "") & (after == letter)
     deleted = (letter != "") & (F.col("edges") == F.substring("ahead", 2, 2))
-    there = states.join(edges, "node").where((edge != letter) & (replaced | inserted | deleted))
+    there = states.join(edges.hint("merge"), "node").where((edge != letter) & (replaced | inserted | deleted))
     before = F.substring("spelled", F.lit(1), F.col("position"))
     rest = F.substring("spelled", F.col("position") + 2, F.length("spelled"))
     edited = F.array(
@@ -105,7 +108,7 @@ def near_words(words: DataFrame) -> DataFrame:
         states = at_levels(spelled, first, last)
         edges = states.select("node", F.substring("ahead", 1, 2).alias("edges")).repartition("node").distinct()
         edited = one_edit(states.where(F.col("position") >= F.col("half")), edges)
-        ended = edited.join(words.select(F.col("word").alias("near")), "near", "left_semi")
+        ended = edited.join(words.select(F.col("word").alias("near")).hint("merge"), "near", "left_semi")
         found = found.unionByName(materialise(ended.distinct().select("word", "near"), "near-words"))
         first = last + 1
     return found.distinct()
@@ -120,7 +123,7 @@ def roots(forms: DataFrame) -> DataFrame:
     steps = materialise(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
         more = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ahead = materialise(steps.join(broadcast_if_small(more), "root", "left"), "forms")
+        ahead = materialise(steps.join(more.hint("merge"), "root", "left"), "forms")
         steps = ahead.select("word", F.coalesce("next", "root").alias("root"))
         if ahead.where("next is not null").isEmpty():
             return steps
@@ -135,9 +138,9 @@ def spelling_variants(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
     root is where following the forms ends, the word itself if it has none.
     """
     words = materialise(words, "words")
-    near = near_words(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = near_words(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
-    found = words.join(best, "word", "left").select(
+    found = words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.col("best.near").alias("near"), (-F.col("best.rank")).alias("near_n")
     )
     is_form = F.col("near_n") >= ratio * F.col("n")
@@ -145,7 +148,7 @@ def spelling_variants(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
         "word", "n", "n_near", F.when(is_form, F.col("near")).alias("form"), F.when(is_form, F.col("near_n")).alias("form_n")
     ), "variants")
     ends = roots(found.where("form is not null"))
-    return found.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(ends.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def grouped_spellings(docs: DataFrame) -> DataFrame:

@@ -154,3 +154,11 @@ def test_words_of_texts(spark):
     # Only A to Z are lower-cased.
     assert got == {"wordsmith": 3, "Ärztliche": 2}
     assert spelling.grouped_spellings(frame(spark, [])).count() == 0
+
+
+def test_words_are_never_broadcast(spark):
+    """Not even when there are few: their number grows with the corpus, and a broadcast passes through the driver."""
+    words = spark.createDataFrame([("station", 50), ("statiom", 2), ("stations", 3)], "word string, n long")
+    found = spelling.spelling_variants(words)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {row.word: row.root for row in found.collect()} == dict.fromkeys(["station", "statiom", "stations"], "station")
