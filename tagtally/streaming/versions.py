@@ -31,14 +31,18 @@ def history_table(spark: SparkSession, path: str) -> ChangelogTable:
     return ChangelogTable(spark, path, PERIODS, ["game_id", "valid_from"])
 
 
-def changed_periods(stored: DataFrame, games: DataFrame) -> DataFrame:
-    """The periods that newly delivered rows add or change.
+def arrived_versions(games: DataFrame) -> DataFrame:
+    """(game_id, valid_from, documents) of newly delivered rows, dealt by game."""
+    rows = games.select("game_id", F.col("arrived_at").alias("valid_from"), F.struct(*DOCUMENT.names).alias("document"))
+    return rows.repartition("game_id").groupBy("game_id", "valid_from").agg(F.collect_set("document").alias("documents"))
+
+
+def changed_periods(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The periods that newly arrived versions add or change.
 
     stored: all periods known of these games.  A version that arrives late
     splits the period it falls into: the earlier part ends where it begins.
     """
-    arrived = games.select("game_id", F.col("arrived_at").alias("valid_from"), F.struct(*DOCUMENT.names).alias("document"))
-    arrived = arrived.groupBy("game_id", "valid_from").agg(F.collect_set("document").alias("documents"))
     known = stored.select(*PERIODS.names, F.size("documents").alias("held"))
     new = arrived.withColumn("valid_to", F.lit(None).cast("timestamp")).withColumn("held", F.lit(0))
     periods = known.unionByName(new).groupBy("game_id", "valid_from").agg(
@@ -61,12 +65,13 @@ def game_history_job(spark: SparkSession, source: Source, history: ChangelogTabl
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        # Versions are kept as they are dealt by game.  Rows kept as they were read would give one task a whole large file.
+        arrived = arrived_versions(batch).persist()
         try:
-            stored = null_safe_semi_join(history.before(epoch), batch.select("game_id").distinct(), ["game_id"])
-            history.apply(changed_periods(stored, batch), epoch)
+            stored = null_safe_semi_join(history.before(epoch), arrived, ["game_id"])
+            history.apply(changed_periods(stored, arrived), epoch)
         finally:
-            batch.unpersist()
+            arrived.unpersist()
 
     return [start_query(source.games(spark), "append", write, checkpoint, trigger, history)]
 

@@ -35,6 +35,16 @@ def revised(spark):
     return games.withColumn("game_id", F.col("game_id") % 7).withColumn("arrived_at", F.date_trunc("hour", "arrived_at")).persist()
 
 
+def test_versions_of_one_file_are_dealt_to_many_tasks(spark, revised):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dealt = versions.arrived_versions(revised.coalesce(1)).select("game_id", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({row.task for row in dealt}) > 1
+    assert len(dealt) == len({row.game_id for row in dealt})
+
+
 def periods(rows):
     """Each document with its period, worked out from all rows at once."""
     times = defaultdict(set)
